@@ -84,3 +84,8 @@ def rule_lookup(rules: DataFrame, rule: str) -> DataFrame:
     """
     return (rules.filter(F.col("rule") == rule)
             .groupBy("code").agg(F.min("value").alias("value")))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

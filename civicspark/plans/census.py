@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark import rules as R
-from civicspark.functions.cleaning import to_number
+from civicspark.functions.cleaning import to_number, utc_date
 from civicspark.sources.sinks import replace_partitions
 from civicspark.sources.tables import read_parquet, read_table
 
 
 def land_payloads(payloads: DataFrame, landing_path: str) -> str:
     """Land raw payloads under their UTC fetch date (reruns replace the date)."""
-    landed = payloads.withColumn("fetch_date", F.date_format(F.col("fetched_at"), "yyyy-MM-dd"))
+    landed = payloads.withColumn("fetch_date", F.date_format(utc_date(F.col("fetched_at")), "yyyy-MM-dd"))
     return replace_partitions(landed, landing_path, ["fetch_date"])
 
 

@@ -23,3 +23,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Scan a published table (a file or a partitioned directory)."""
     return spark.read.parquet(path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_source(spark: SparkSession, reader, path: str) -> DataFrame:
+    """A streaming Parquet scan of a table stored as a folder or a single file.
+
+    File streams watch folders; a single-file table is read through its
+    parent folder with a file-name filter.
+    """
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
