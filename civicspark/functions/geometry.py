@@ -1,10 +1,16 @@
-"""Geometry as Spark column expressions.
+"""Geometry as Spark SQL expressions.
 
 A geometry is ``array<array<array<struct<x:double,y:double>>>>``: polygons,
 then rings (the first is the outer ring, the rest are holes), then
 vertices.  Everything here is built from Spark's higher-order functions and
 math built-ins, so projection, area and centroid run inside the JVM.
 
+Expressions are generated as SQL text and turned into one Column by a single
+``F.expr`` call: building them node by node through the Python API costs a
+gateway round trip per node, which for a projection series is thousands of
+calls.  Functions take SQL text (a column name or an expression) and return
+SQL text; ``col`` wraps the final text as a Column.
+
 Projections use the Krueger series for the Transverse Mercator (order n^6,
 as given by Karney, "Transverse Mercator with an accuracy of a few
 nanometers", J. Geodesy 85, 2011), accurate to well under a millimetre
@@ -15,6 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+import itertools
 from functools import cached_property
 
 from pyspark.sql import Column
@@ -48,6 +55,35 @@ WGS84 = Ellipsoid("WGS84", 6378137.0, 298.257223563)
 CLARKE1866 = Ellipsoid("Clarke 1866", 6378206.4, 6378206.4 / (6378206.4 - 6356583.8))
 
 
+_names = itertools.count()
+
+
+def _var(prefix: str = "v") -> str:
+    return f"{prefix}_{next(_names)}"
+
+
+def num(value: float) -> str:
+    """A double literal."""
+    return f"({float(value)!r}D)"
+
+
+def col(sql: str) -> Column:
+    """The SQL text as a Column."""
+    return F.expr(sql)
+
+
+def let(value: str, body) -> str:
+    """Evaluate ``value`` once and pass its name to ``body`` (a one-element
+    transform).  Spark expressions have no local variables; without this
+    every reuse of an intermediate copies its whole expression tree."""
+    v = _var()
+    return f"element_at(transform(array({value}), {v} -> {body(v)}), 1)"
+
+
+def point(x: str, y: str) -> str:
+    return f"named_struct('x', {x}, 'y', {y})"
+
+
 @dataclass(frozen=True)
 class TransverseMercator:
     """A Transverse Mercator projection; ``unit`` is metres per map unit."""
@@ -124,84 +160,66 @@ class TransverseMercator:
         xi += sum(a * math.sin(2 * (j + 1) * xi) for j, a in enumerate(self._alpha))
         return self._rect_radius * xi
 
-    def forward_point(self, lon: Column, lat: Column) -> Column:
-        """Degrees (longitude, latitude) to a projected struct(x, y) in map units."""
-        e = math.sqrt(self.ellipsoid.e2)
-        k0a = self.k0 * self._rect_radius
-
-        def conformal(v: Column) -> Column:
-            sin_phi = F.sin(F.radians(v["lat"]))
-            t = F.sinh(F.atanh(sin_phi) - F.lit(e) * F.atanh(F.lit(e) * sin_phi))
-            return F.struct(t.alias("t"), F.radians(v["lon"] - F.lit(self.lon0)).alias("lam"))
-
-        def gauss(v: Column) -> Column:
-            t, lam = v["t"], v["lam"]
-            return F.struct(F.atan2(t, F.cos(lam)).alias("xi"),
-                            F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t)).alias("eta"))
-
-        def kruger(v: Column) -> Column:
-            xi_p, eta_p = v["xi"], v["eta"]
-            xi, eta = xi_p, eta_p
-            for j, a in enumerate(self._alpha, start=1):
-                xi = xi + F.lit(a) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
-                eta = eta + F.lit(a) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
-            x_m = F.lit(self.false_easting_m) + F.lit(k0a) * eta
-            y_m = F.lit(self.false_northing_m - self.k0 * self._origin_arc) + F.lit(k0a) * xi
-            return point(x_m / F.lit(self.unit), y_m / F.lit(self.unit))
-
-        start = F.struct(lon.alias("lon"), lat.alias("lat"))
+    def forward_point(self, lon: str, lat: str) -> str:
+        """SQL for degrees (longitude, latitude) to a projected struct(x, y)."""
+        e = num(math.sqrt(self.ellipsoid.e2))
+        k0a = num(self.k0 * self._rect_radius)
+
+        def conformal(v: str) -> str:
+            sp = f"sin(radians({v}.lat))"
+            t = f"sinh(atanh({sp}) - {e} * atanh({e} * {sp}))"
+            return f"named_struct('t', {t}, 'lam', radians({v}.lon - {num(self.lon0)}))"
+
+        def gauss(v: str) -> str:
+            return (f"named_struct('xi', atan2({v}.t, cos({v}.lam)), "
+                    f"'eta', atanh(sin({v}.lam) / sqrt(1D + {v}.t * {v}.t)))")
+
+        def kruger(v: str) -> str:
+            xi = " + ".join([f"{v}.xi"] + [
+                f"{num(a)} * sin({2 * j}D * {v}.xi) * cosh({2 * j}D * {v}.eta)"
+                for j, a in enumerate(self._alpha, start=1)])
+            eta = " + ".join([f"{v}.eta"] + [
+                f"{num(a)} * cos({2 * j}D * {v}.xi) * sinh({2 * j}D * {v}.eta)"
+                for j, a in enumerate(self._alpha, start=1)])
+            x = f"({num(self.false_easting_m)} + {k0a} * ({eta})) / {num(self.unit)}"
+            y = (f"({num(self.false_northing_m - self.k0 * self._origin_arc)} + {k0a} * ({xi}))"
+                 f" / {num(self.unit)}")
+            return point(x, y)
+
+        start = f"named_struct('lon', CAST({lon} AS DOUBLE), 'lat', CAST({lat} AS DOUBLE))"
         return let(let(let(start, conformal), gauss), kruger)
 
-    def inverse_point(self, x: Column, y: Column) -> Column:
-        """Projected (x, y) in map units to a struct(x = longitude, y = latitude)."""
-        k0a = self.k0 * self._rect_radius
-        arc0 = self.false_northing_m - self.k0 * self._origin_arc
-
-        def gauss(v: Column) -> Column:
-            xi = (v["y"] * F.lit(self.unit) - F.lit(arc0)) / F.lit(k0a)
-            eta = (v["x"] * F.lit(self.unit) - F.lit(self.false_easting_m)) / F.lit(k0a)
-            return F.struct(xi.alias("xi"), eta.alias("eta"))
-
-        def unkruger(v: Column) -> Column:
-            xi, eta = v["xi"], v["eta"]
-            xi_p, eta_p = xi, eta
-            for j, b in enumerate(self._beta, start=1):
-                xi_p = xi_p - F.lit(b) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
-                eta_p = eta_p - F.lit(b) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
-            return F.struct(xi_p.alias("xi"), eta_p.alias("eta"))
-
-        def conformal(v: Column) -> Column:
-            chi = F.asin(F.sin(v["xi"]) / F.cosh(v["eta"]))
-            lam = F.atan2(F.sinh(v["eta"]), F.cos(v["xi"]))
-            return F.struct(chi.alias("chi"), lam.alias("lam"))
-
-        def geodetic(v: Column) -> Column:
-            chi = v["chi"]
-            phi = chi
-            for j, d in enumerate(self._delta, start=1):
-                phi = phi + F.lit(d) * F.sin(F.lit(2.0 * j) * chi)
-            return point(F.degrees(v["lam"]) + F.lit(self.lon0), F.degrees(phi))
-
-        start = F.struct(x.alias("x"), y.alias("y"))
+    def inverse_point(self, x: str, y: str) -> str:
+        """SQL for projected (x, y) to a struct(x = longitude, y = latitude)."""
+        k0a = num(self.k0 * self._rect_radius)
+        arc0 = num(self.false_northing_m - self.k0 * self._origin_arc)
+        unit = num(self.unit)
+
+        def gauss(v: str) -> str:
+            return (f"named_struct('xi', ({v}.north * {unit} - {arc0}) / {k0a}, "
+                    f"'eta', ({v}.east * {unit} - {num(self.false_easting_m)}) / {k0a})")
+
+        def unkruger(v: str) -> str:
+            xi = " - ".join([f"{v}.xi"] + [
+                f"{num(b)} * sin({2 * j}D * {v}.xi) * cosh({2 * j}D * {v}.eta)"
+                for j, b in enumerate(self._beta, start=1)])
+            eta = " - ".join([f"{v}.eta"] + [
+                f"{num(b)} * cos({2 * j}D * {v}.xi) * sinh({2 * j}D * {v}.eta)"
+                for j, b in enumerate(self._beta, start=1)])
+            return f"named_struct('xi', {xi}, 'eta', {eta})"
+
+        def conformal(v: str) -> str:
+            return (f"named_struct('chi', asin(sin({v}.xi) / cosh({v}.eta)), "
+                    f"'lam', atan2(sinh({v}.eta), cos({v}.xi)))")
+
+        def geodetic(v: str) -> str:
+            phi = " + ".join([f"{v}.chi"] + [f"{num(d)} * sin({2 * j}D * {v}.chi)"
+                                             for j, d in enumerate(self._delta, start=1)])
+            return point(f"degrees({v}.lam) + {num(self.lon0)}", f"degrees({phi})")
+
+        start = f"named_struct('east', CAST({x} AS DOUBLE), 'north', CAST({y} AS DOUBLE))"
         return let(let(let(let(start, gauss), unkruger), conformal), geodetic)
 
-    def forward(self, lon: Column, lat: Column) -> tuple[Column, Column]:
-        p = self.forward_point(lon, lat)
-        return p["x"], p["y"]
-
-    def inverse(self, x: Column, y: Column) -> tuple[Column, Column]:
-        p = self.inverse_point(x, y)
-        return p["x"], p["y"]
-
-
-def let(value: Column, fn) -> Column:
-    """Evaluate ``value`` once and pass it to ``fn`` (a one-element transform).
-
-    Spark expressions have no local variables; without this every reuse of
-    an intermediate copies its whole expression tree.
-    """
-    return F.element_at(F.transform(F.array(value), fn), 1)
-
 
 # NAD83 / Missouri East (US feet): GRS80, origin 35 deg 50' N, 90 deg 30' W.
 MISSOURI_EAST_NAD83_FT = TransverseMercator(
@@ -229,47 +247,43 @@ GEOGRAPHIC = {"EPSG:4269", "EPSG:4326", "OGC:CRS84"}
 NAD27_TO_WGS84_SHIFT = (-8.0, 160.0, 176.0)
 
 
-def shift_datum(lon: Column, lat: Column, source: Ellipsoid, target: Ellipsoid,
-                shift: tuple[float, float, float]) -> Column:
-    """Three-parameter datum shift through geocentric coordinates (h = 0),
-    inverted with Bowring's formula; returns struct(x = longitude, y = latitude)."""
+def shift_datum(lon: str, lat: str, source: Ellipsoid, target: Ellipsoid,
+                shift: tuple[float, float, float]) -> str:
+    """SQL for a three-parameter datum shift through geocentric coordinates
+    (h = 0), inverted with Bowring's formula; gives struct(x = lon, y = lat)."""
     a, b, e2 = target.a, target.b, target.e2
     ep2 = (a * a - b * b) / (b * b)
 
-    def geocentric(v: Column) -> Column:
-        phi, lam = F.radians(v["y"]), F.radians(v["x"])
-        sin_phi = F.sin(phi)
-        n_rad = F.lit(source.a) / F.sqrt(F.lit(1.0) - F.lit(source.e2) * sin_phi * sin_phi)
-        return F.struct((n_rad * F.cos(phi) * F.cos(lam) + F.lit(shift[0])).alias("gx"),
-                        (n_rad * F.cos(phi) * F.sin(lam) + F.lit(shift[1])).alias("gy"),
-                        (n_rad * F.lit(1.0 - source.e2) * sin_phi + F.lit(shift[2])).alias("gz"))
+    def geocentric(v: str) -> str:
+        phi, lam = f"radians({v}.y)", f"radians({v}.x)"
+        n_rad = f"{num(source.a)} / sqrt(1D - {num(source.e2)} * sin({phi}) * sin({phi}))"
+        return (f"named_struct('gx', {n_rad} * cos({phi}) * cos({lam}) + {num(shift[0])}, "
+                f"'gy', {n_rad} * cos({phi}) * sin({lam}) + {num(shift[1])}, "
+                f"'gz', {n_rad} * {num(1.0 - source.e2)} * sin({phi}) + {num(shift[2])})")
 
-    def with_theta(v: Column) -> Column:
-        p = F.sqrt(v["gx"] * v["gx"] + v["gy"] * v["gy"])
-        return F.struct(v["gx"].alias("gx"), v["gy"].alias("gy"), v["gz"].alias("gz"),
-                        p.alias("p"), F.atan2(v["gz"] * F.lit(a), p * F.lit(b)).alias("theta"))
+    def with_theta(v: str) -> str:
+        p = f"sqrt({v}.gx * {v}.gx + {v}.gy * {v}.gy)"
+        return (f"named_struct('gx', {v}.gx, 'gy', {v}.gy, 'gz', {v}.gz, 'p', {p}, "
+                f"'theta', atan2({v}.gz * {num(a)}, {p} * {num(b)}))")
 
-    def geodetic(v: Column) -> Column:
-        st, ct = F.sin(v["theta"]), F.cos(v["theta"])
-        out_phi = F.atan2(v["gz"] + F.lit(ep2 * b) * st * st * st,
-                          v["p"] - F.lit(e2 * a) * ct * ct * ct)
-        return point(F.degrees(F.atan2(v["gy"], v["gx"])), F.degrees(out_phi))
+    def geodetic(v: str) -> str:
+        st, ct = f"sin({v}.theta)", f"cos({v}.theta)"
+        phi = (f"atan2({v}.gz + {num(ep2 * b)} * {st} * {st} * {st}, "
+               f"{v}.p - {num(e2 * a)} * {ct} * {ct} * {ct})")
+        return point(f"degrees(atan2({v}.gy, {v}.gx))", f"degrees({phi})")
 
-    return let(let(let(point(lon, lat), geocentric), with_theta), geodetic)
+    start = point(f"CAST({lon} AS DOUBLE)", f"CAST({lat} AS DOUBLE)")
+    return let(let(let(start, geocentric), with_theta), geodetic)
 
 
-def point(x: Column, y: Column) -> Column:
-    return F.struct(x.alias("x"), y.alias("y"))
+def map_vertices(geom: str, fn) -> str:
+    """Apply ``fn(vertex_sql) -> struct<x,y> sql`` to every vertex."""
+    p, r, q = _var("poly"), _var("ring"), _var("pt")
+    return f"transform({geom}, {p} -> transform({p}, {r} -> transform({r}, {q} -> {fn(q)})))"
 
 
-def map_vertices(geom: Column, fn) -> Column:
-    """Apply ``fn(vertex) -> struct<x,y>`` to every vertex of a geometry."""
-    return F.transform(geom, lambda poly: F.transform(
-        poly, lambda ring: F.transform(ring, fn)))
-
-
-def project_geometry(geom: Column, source: str, target: str) -> Column:
-    """Convert every vertex between two coordinate systems.
+def project_geometry(geom: str, source: str, target: str) -> str:
+    """SQL converting every vertex between two coordinate systems.
 
     ``source`` and ``target`` are CRS codes; geographic NAD83 is taken as
     WGS84.  An unknown code raises, rather than silently passing vertices
@@ -277,109 +291,100 @@ def project_geometry(geom: Column, source: str, target: str) -> Column:
     """
     if source == target or (source in GEOGRAPHIC and target in GEOGRAPHIC):
         return geom
+    for code in (source, target):
+        if code not in GEOGRAPHIC and code not in PROJECTIONS:
+            raise ValueError(f"unsupported coordinate system {code}")
 
-    def to_lonlat(p: Column) -> Column:
-        if source in GEOGRAPHIC:
-            return p
-        if source not in PROJECTIONS:
-            raise ValueError(f"unsupported coordinate system {source}")
-        return PROJECTIONS[source].inverse_point(p["x"], p["y"])
-
-    def convert(p: Column) -> Column:
-        ll = to_lonlat(p)
+    def convert(q: str) -> str:
+        ll = q if source in GEOGRAPHIC else PROJECTIONS[source].inverse_point(f"{q}.x", f"{q}.y")
         if target in GEOGRAPHIC:
             return ll
-        if target not in PROJECTIONS:
-            raise ValueError(f"unsupported coordinate system {target}")
-        return let(ll, lambda v: PROJECTIONS[target].forward_point(v["x"], v["y"]))
+        return let(ll, lambda v: PROJECTIONS[target].forward_point(f"{v}.x", f"{v}.y"))
 
     return map_vertices(geom, convert)
 
 
-def _next_vertices(ring: Column) -> Column:
+def _next_vertices(ring: str) -> str:
     """The ring rotated by one vertex, pairing each vertex with its successor."""
-    return F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+    return f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
 
 
-def _ring_moments(ring: Column, ox: Column, oy: Column) -> Column:
+def _ring_moments(ring: str, ox: str, oy: str) -> str:
     """Signed area and first moments of one ring about the origin (ox, oy)."""
-    terms = F.zip_with(ring, _next_vertices(ring), lambda p, q: F.struct(
-        ((p["x"] - ox) * (q["y"] - oy) - (q["x"] - ox) * (p["y"] - oy)).alias("c"),
-        (p["x"] + q["x"] - ox * 2).alias("sx"),
-        (p["y"] + q["y"] - oy * 2).alias("sy")))
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    return F.aggregate(terms, zero, lambda acc, t: F.struct(
-        (acc["a"] + t["c"] / 2.0).alias("a"),
-        (acc["mx"] + t["sx"] * t["c"] / 6.0).alias("mx"),
-        (acc["my"] + t["sy"] * t["c"] / 6.0).alias("my")))
-
+    p, q, acc, t = _var("p"), _var("q"), _var("acc"), _var("t")
+    cross = f"({p}.x - {ox}) * ({q}.y - {oy}) - ({q}.x - {ox}) * ({p}.y - {oy})"
+    terms = (f"zip_with({ring}, {_next_vertices(ring)}, ({p}, {q}) -> named_struct("
+             f"'c', {cross}, 'sx', {p}.x + {q}.x - 2D * {ox}, 'sy', {p}.y + {q}.y - 2D * {oy}))")
+    zero = "named_struct('a', 0D, 'mx', 0D, 'my', 0D)"
+    merge = (f"named_struct('a', {acc}.a + {t}.c / 2D, 'mx', {acc}.mx + {t}.sx * {t}.c / 6D, "
+             f"'my', {acc}.my + {t}.sy * {t}.c / 6D)")
+    return f"aggregate({terms}, {zero}, ({acc}, {t}) -> {merge})"
 
-def _origin(geom: Column) -> tuple[Column, Column]:
-    first = geom[0][0][0]
-    return first["x"], first["y"]
 
-
-def ring_signed_area(ring: Column) -> Column:
+def ring_signed_area(ring: str) -> str:
     """Shoelace area of one ring, positive when counter-clockwise."""
-    first = ring[0]
-    return _ring_moments(ring, first["x"], first["y"])["a"]
-
-
-def polygon_area(geom: Column) -> Column:
-    """Planar area: outer rings add, holes subtract, whatever the winding."""
-    per_poly = F.transform(geom, lambda poly: F.aggregate(
-        F.transform(poly, lambda ring, i: F.abs(ring_signed_area(ring))
-                    * F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0))),
-        F.lit(0.0), lambda acc, v: acc + v))
-    return F.aggregate(per_poly, F.lit(0.0), lambda acc, v: acc + v)
+    return f"{_ring_moments(ring, f'{ring}[0].x', f'{ring}[0].y')}.a"
 
 
-def polygon_centroid(geom: Column) -> Column:
-    """Area-weighted centroid (struct x, y) with holes subtracted."""
-    ox, oy = _origin(geom)
-    rings = F.flatten(F.transform(geom, lambda poly: F.transform(
-        poly, lambda ring, i: F.struct(
-            _ring_moments(ring, ox, oy).alias("m"),
-            F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("role")))))
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+def _sum(arr: str) -> str:
+    a, b = _var("a"), _var("b")
+    return f"aggregate({arr}, 0D, ({a}, {b}) -> {a} + {b})"
 
-    def add(acc: Column, r: Column) -> Column:
-        f = r["role"] * F.signum(r["m"]["a"])
-        return F.struct((acc["a"] + f * r["m"]["a"]).alias("a"),
-                        (acc["mx"] + f * r["m"]["mx"]).alias("mx"),
-                        (acc["my"] + f * r["m"]["my"]).alias("my"))
 
-    tot = F.aggregate(rings, zero, add)
-    return F.when(tot["a"] != 0, point(ox + tot["mx"] / tot["a"], oy + tot["my"] / tot["a"]))
-
-
-def orient(geom: Column) -> Column:
+def polygon_area(geom: str) -> str:
+    """Planar area: outer rings add, holes subtract, whatever the winding."""
+    p, r, i = _var("poly"), _var("ring"), _var("i")
+    per_poly = (f"transform({geom}, {p} -> "
+                + _sum(f"transform({p}, ({r}, {i}) -> abs({ring_signed_area(r)}) "
+                       f"* IF({i} = 0, 1D, -1D))") + ")")
+    return _sum(per_poly)
+
+
+def polygon_centroid(geom: str) -> str:
+    """Area-weighted centroid struct(x, y) with holes subtracted."""
+    def body(g: str) -> str:
+        ox, oy = f"{g}[0][0][0].x", f"{g}[0][0][0].y"
+        p, r, i, acc, m = _var("poly"), _var("ring"), _var("i"), _var("acc"), _var("m")
+        rings = (f"flatten(transform({g}, {p} -> transform({p}, ({r}, {i}) -> named_struct("
+                 f"'m', {_ring_moments(r, ox, oy)}, 'role', IF({i} = 0, 1D, -1D)))))")
+        f = f"{m}.role * signum({m}.m.a)"
+        merge = (f"named_struct('a', {acc}.a + {f} * {m}.m.a, 'mx', {acc}.mx + {f} * {m}.m.mx, "
+                 f"'my', {acc}.my + {f} * {m}.m.my)")
+        tot = f"aggregate({rings}, named_struct('a', 0D, 'mx', 0D, 'my', 0D), ({acc}, {m}) -> {merge})"
+        return let(tot, lambda s: f"IF({s}.a != 0D, "
+                   + point(f"{ox} + {s}.mx / {s}.a", f"{oy} + {s}.my / {s}.a") + ", NULL)")
+    return let(geom, body)
+
+
+def orient(geom: str) -> str:
     """Outer rings counter-clockwise and holes clockwise."""
-    return F.transform(geom, lambda poly: F.transform(
-        poly, lambda ring, i: F.when((ring_signed_area(ring) >= 0) == (i == 0), ring)
-        .otherwise(F.reverse(ring))))
+    p, r, i = _var("poly"), _var("ring"), _var("i")
+    return (f"transform({geom}, {p} -> transform({p}, ({r}, {i}) -> "
+            f"IF(({ring_signed_area(r)} >= 0D) = ({i} = 0), {r}, reverse({r}))))")
 
 
-def bounding_box(geom: Column) -> Column:
+def bounding_box(geom: str) -> str:
     """struct(minx, miny, maxx, maxy) over every vertex."""
-    verts = F.flatten(F.flatten(geom))
-    xs = F.transform(verts, lambda p: p["x"])
-    ys = F.transform(verts, lambda p: p["y"])
-    return F.struct(F.array_min(xs).alias("minx"), F.array_min(ys).alias("miny"),
-                    F.array_max(xs).alias("maxx"), F.array_max(ys).alias("maxy"))
+    def body(vs: str) -> str:
+        a, b = _var("p"), _var("p")
+        xs, ys = f"transform({vs}, {a} -> {a}.x)", f"transform({vs}, {b} -> {b}.y)"
+        return (f"named_struct('minx', array_min({xs}), 'miny', array_min({ys}), "
+                f"'maxx', array_max({xs}), 'maxy', array_max({ys}))")
+    return let(f"flatten(flatten({geom}))", body)
 
 
-def edges(geom: Column) -> Column:
+def edges(geom: str) -> str:
     """All ring edges as an array of struct(x1, y1, x2, y2)."""
-    return F.flatten(F.flatten(F.transform(geom, lambda poly: F.transform(
-        poly, lambda ring: F.zip_with(ring, _next_vertices(ring), lambda p, q: F.struct(
-            p["x"].alias("x1"), p["y"].alias("y1"), q["x"].alias("x2"), q["y"].alias("y2")))))))
+    po, r, p, q = _var("poly"), _var("ring"), _var("p"), _var("q")
+    pairs = (f"zip_with({r}, {_next_vertices(r)}, ({p}, {q}) -> named_struct("
+             f"'x1', {p}.x, 'y1', {p}.y, 'x2', {q}.x, 'y2', {q}.y))")
+    return f"flatten(flatten(transform({geom}, {po} -> transform({po}, {r} -> {pairs}))))"
 
 
-def geojson_geometry(geom: Column) -> Column:
+def geojson_geometry(geom: str) -> str:
     """A GeoJSON MultiPolygon struct (null for a null geometry)."""
-    coords = map_vertices(geom, lambda p: p)
-    coords = F.transform(coords, lambda poly: F.transform(
-        poly, lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"]))))
-    return F.when(geom.isNotNull(), F.struct(F.lit("MultiPolygon").alias("type"),
-                                              coords.alias("coordinates")))
+    po, r, q = _var("poly"), _var("ring"), _var("pt")
+    coords = (f"transform({geom}, {po} -> transform({po}, {r} -> "
+              f"transform({r}, {q} -> array({q}.x, {q}.y))))")
+    return (f"IF({geom} IS NULL, NULL, named_struct('type', 'MultiPolygon', "
+            f"'coordinates', {coords}))")

@@ -114,7 +114,7 @@ def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def overlay_pieces(spark: SparkSession, tracts: DataFrame, areas: DataFrame) -> DataFrame:
     """Clipped tract x neighborhood pieces, in WGS84, one row per overlap."""
     from civicspark.plans.geo import UTM, WGS84_CODE, project_by_crs, residential_areas, study_tracts
-    from civicspark.functions.geometry import project_geometry
+    from civicspark.functions.geometry import col, project_geometry
     from civicspark.plans.geo import tract_area_overlay
     ship_package(spark)
     pairs = tract_area_overlay(tracts, areas).select("geoid", "neighborhood_id")
@@ -126,4 +126,4 @@ def overlay_pieces(spark: SparkSession, tracts: DataFrame, areas: DataFrame) ->
     clipped = work.mapInArrow(clip_batches,
                                f"geoid string, neighborhood_id int, g {GEOMETRY_TYPE}")
     return clipped.select("geoid", "neighborhood_id",
-                          project_geometry(F.col("g"), UTM, WGS84_CODE).alias("geometry"))
+                          col(project_geometry("g", UTM, WGS84_CODE)).alias("geometry"))

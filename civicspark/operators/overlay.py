@@ -17,10 +17,11 @@ join and a grouped sum.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.functions.geometry import bounding_box, edges, orient
+from civicspark.functions.geometry import bounding_box, col, edges, orient
 
 
 def _cells(prefix: str, cell: float):
@@ -33,9 +34,9 @@ def _cells(prefix: str, cell: float):
 
 def _prepare(df: DataFrame, keys: list[str], geom: str, prefix: str) -> DataFrame:
     return df.select(*[F.col(k).alias(prefix + k) for k in keys],
-                     orient(F.col(geom)).alias(prefix + "g")) \
+                     col(orient(geom)).alias(prefix + "g")) \
         .filter(F.col(prefix + "g").isNotNull() & (F.size(prefix + "g") > 0)) \
-        .withColumn(prefix + "box", bounding_box(F.col(prefix + "g")))
+        .withColumn(prefix + "box", col(bounding_box(prefix + "g")))
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str],
@@ -56,7 +57,7 @@ def candidate_pairs(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys:
 def _edge_rows(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     e = F.col("e")
     left_to_right = e["x1"] < e["x2"]
-    return (df.select(*keys, F.explode(edges(F.col(prefix + "g"))).alias("e"))
+    return (df.select(*keys, F.explode(col(edges(prefix + "g"))).alias("e"))
             .filter(e["x1"] != e["x2"])
             .select(*keys,
                     F.when(left_to_right, 1.0).otherwise(-1.0).alias(prefix + "s"),
@@ -84,8 +85,10 @@ def overlap_areas(left: DataFrame, right: DataFrame, left_keys: list[str],
     """
     lk = ["l_" + k for k in left_keys]
     rk = ["r_" + k for k in right_keys]
-    lp = _prepare(left, left_keys, left_geom, "l_")
-    rp = _prepare(right, right_keys, right_geom, "r_")
+    # Each side feeds both the cell join and the edge join; persisting the
+    # oriented polygons evaluates the geometry expressions once per side.
+    lp = _prepare(left, left_keys, left_geom, "l_").persist(StorageLevel.MEMORY_AND_DISK)
+    rp = _prepare(right, right_keys, right_geom, "r_").persist(StorageLevel.MEMORY_AND_DISK)
     pairs = candidate_pairs(lp, rp, lk, rk, cell)
     le = _edge_rows(lp, lk, "l_")
     re = _edge_rows(rp, rk, "r_")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark import rules as R
-from civicspark.functions.geometry import GEOGRAPHIC, PROJECTIONS, polygon_area, project_geometry
+from civicspark.functions.geometry import GEOGRAPHIC, PROJECTIONS, col, polygon_area, project_geometry
 from civicspark.operators.overlay import overlap_areas
 from civicspark.sources.sinks import write_geojson
 from civicspark.sources.tables import read_table
@@ -23,19 +23,23 @@ OVERLAY_CELL_M = 2000.0
 TOUCH_TOLERANCE = 1e-9
 
 
-def project_by_crs(geom: str, crs: str, target: str):
-    """Project a geometry column whose coordinate system is given per row."""
+def project_by_crs_sql(geom: str, crs: str, target: str) -> str:
+    """SQL projecting a geometry column whose coordinate system is given per row."""
     groups: dict[object, list[str]] = {}
     for code, proj in PROJECTIONS.items():
         groups.setdefault(proj, []).append(code)
     groups["geographic"] = sorted(GEOGRAPHIC)
-    expr = None
+    branches = []
     for codes in groups.values():
-        branch = project_geometry(F.col(geom), codes[0], target)
-        cond = F.col(crs).isin(*codes)
-        expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
-    return expr.otherwise(F.raise_error(F.concat(F.lit("unsupported coordinate system "),
-                                                 F.col(crs))))
+        listed = ", ".join(f"'{c}'" for c in codes)
+        branches.append(f"WHEN {crs} IN ({listed}) THEN {project_geometry(geom, codes[0], target)}")
+    return (f"CASE {' '.join(branches)} "
+            f"ELSE raise_error(concat('unsupported coordinate system ', {crs})) END")
+
+
+def project_by_crs(geom: str, crs: str, target: str):
+    """Project a geometry column whose coordinate system is given per row."""
+    return col(project_by_crs_sql(geom, crs, target))
 
 
 def residential_areas(areas: DataFrame) -> DataFrame:
@@ -80,8 +84,8 @@ def area_sizes(areas: DataFrame) -> DataFrame:
     """Planar area in the layer's own units and in UTM square metres."""
     return areas.select(
         "area_id", "area_name",
-        polygon_area(F.col("boundary")).alias("area_sqft"),
-        polygon_area(project_by_crs("boundary", "crs", UTM)).alias("area_m2"))
+        col(polygon_area("boundary")).alias("area_sqft"),
+        col(polygon_area(project_by_crs_sql("boundary", "crs", UTM))).alias("area_m2"))
 
 
 def study_tracts(tracts: DataFrame, counties: tuple[str, ...] = R.STUDY_COUNTIES) -> DataFrame:
@@ -92,7 +96,7 @@ def tract_area_overlay(tracts: DataFrame, areas: DataFrame) -> DataFrame:
     """Tract x neighborhood overlaps with the share of the tract's area."""
     t = study_tracts(tracts).select("geoid", "countyfp",
                                     project_by_crs("geometry", "crs", UTM).alias("g"))
-    t = t.withColumn("tract_area_m2", polygon_area(F.col("g")))
+    t = t.withColumn("tract_area_m2", col(polygon_area("g")))
     a = residential_areas(areas).select(
         F.col("area_id").alias("neighborhood_id"), F.col("area_name").alias("neighborhood_name"),
         project_by_crs("boundary", "crs", UTM).alias("g"))
@@ -116,7 +120,7 @@ def flood_coverage(flood_zones: DataFrame, areas: DataFrame) -> DataFrame:
     a = residential_areas(areas).select(
         F.col("area_id").alias("neighborhood_id"), F.col("area_name").alias("neighborhood_name"),
         project_by_crs("boundary", "crs", UTM).alias("g"))
-    a = a.withColumn("area_m2", polygon_area(F.col("g")))
+    a = a.withColumn("area_m2", col(polygon_area("g")))
     z = flood_zones.select("fld_ar_id", project_by_crs("geometry", "crs", UTM).alias("g"))
     ov = overlap_areas(a, z, ["neighborhood_id"], ["fld_ar_id"], "g", "g", OVERLAY_CELL_M)
     covered = ov.groupBy(F.col("l_neighborhood_id").alias("neighborhood_id")) \

@@ -23,12 +23,12 @@ def parcel_centroids(shapes: DataFrame) -> DataFrame:
     datum shift is the three-parameter NAD27 (CONUS) to WGS84 shift.
     """
     c = shapes.filter(F.col("shape").isNotNull() & (F.size("shape") > 0)) \
-        .select("handle", G.polygon_centroid(F.col("shape")).alias("c"))
-    nad27 = G.MISSOURI_EAST_NAD27_FT.inverse_point(F.col("c")["x"], F.col("c")["y"])
-    wgs = G.let(nad27, lambda v: G.shift_datum(v["x"], v["y"], G.CLARKE1866, G.WGS84,
+        .select("handle", G.col(G.polygon_centroid("shape")).alias("c"))
+    nad27 = G.MISSOURI_EAST_NAD27_FT.inverse_point("c.x", "c.y")
+    wgs = G.let(nad27, lambda v: G.shift_datum(f"{v}.x", f"{v}.y", G.CLARKE1866, G.WGS84,
                                                  G.NAD27_TO_WGS84_SHIFT))
     return c.select("handle", F.col("c")["x"].alias("centroid_x"),
-                    F.col("c")["y"].alias("centroid_y"), wgs.alias("w")) \
+                    F.col("c")["y"].alias("centroid_y"), G.col(wgs).alias("w")) \
         .select("handle", "centroid_x", "centroid_y", F.col("w")["x"].alias("longitude"),
                 F.col("w")["y"].alias("latitude"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.functions.geometry import geojson_geometry
+from civicspark.functions.geometry import col, geojson_geometry
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
@@ -36,12 +36,12 @@ def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> str:
     return path
 
 
-def feature_json(properties: list[str], geometry: Column) -> Column:
+def feature_json(properties: list[str], geometry: str) -> Column:
     """One GeoJSON Feature as JSON text."""
     return F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.struct(*[F.col(c) for c in properties]).alias("properties"),
-        geojson_geometry(geometry).alias("geometry")), {"ignoreNullFields": "false"})
+        col(geojson_geometry(geometry)).alias("geometry")), {"ignoreNullFields": "false"})
 
 
 def write_geojson(df: DataFrame, path: str, properties: list[str], geometry: str,
@@ -52,7 +52,7 @@ def write_geojson(df: DataFrame, path: str, properties: list[str], geometry: str
     are concatenated into a single collection text, so a shard must fit in
     one task (size ``shards`` for large layers).
     """
-    features = df.select(feature_json(properties, F.col(geometry)).alias("f"))
+    features = df.select(feature_json(properties, geometry).alias("f"))
     shard = F.pmod(F.xxhash64("f"), F.lit(shards)) if shards > 1 else F.lit(0)
     collections = (features.groupBy(shard.alias("shard"))
                    .agg(F.concat(F.lit('{"type":"FeatureCollection","features":['),

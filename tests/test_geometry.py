@@ -18,8 +18,7 @@ def ring(*pts):
 def test_forward_matches_snyder_worked_example(spark):
     # Snyder (1987), Transverse Mercator on Clarke 1866: 40.5 N, 73.5 W about 75 W.
     tm = G.TransverseMercator("example", G.CLARKE1866, 0.0, -75.0, 0.9996, 0.0, 0.0)
-    x, y = tm.forward(F.lit(-73.5), F.lit(40.5))
-    r = spark.range(1).select(x.alias("x"), y.alias("y")).first()
+    r = spark.range(1).select(G.col(tm.forward_point("-73.5D", "40.5D")).alias("p")).first().p
     assert abs(r.x - 127106.5) < 0.1 and abs(r.y - 4484124.4) < 0.1
 
 
@@ -27,19 +26,19 @@ def test_round_trips(spark):
     pts = spark.createDataFrame([(-90.3, 38.6), (-89.9, 39.1), (-91.2, 38.2), (-93.0, 45.0)],
                                 "lon double, lat double")
     for proj in (G.MISSOURI_EAST_NAD83_FT, G.MISSOURI_EAST_NAD27_FT, G.UTM15N_NAD83):
-        p = proj.forward_point(F.col("lon"), F.col("lat"))
+        p = G.col(proj.forward_point("lon", "lat"))
         back = pts.select("lon", "lat", p.alias("p")) \
-            .select("lon", "lat", proj.inverse_point(F.col("p.x"), F.col("p.y")).alias("b"))
+            .select("lon", "lat", G.col(proj.inverse_point("p.x", "p.y")).alias("b"))
         for r in back.collect():
             assert abs(r.b.x - r.lon) < 1e-9 and abs(r.b.y - r.lat) < 1e-9
 
 
 def test_state_plane_origin_and_datum_shift(spark):
     # The projection origin maps to the false easting on the central meridian.
-    o = G.MISSOURI_EAST_NAD83_FT.forward_point(F.lit(-90.5), F.lit(35.0 + 50.0 / 60.0))
+    o = G.col(G.MISSOURI_EAST_NAD83_FT.forward_point("-90.5D", G.num(35.0 + 50.0 / 60.0)))
     r = spark.range(1).select(o.alias("o")).first().o
     assert abs(r.x * G.US_SURVEY_FOOT - 250000.0) < 1e-6 and abs(r.y) < 1e-6
-    s = G.shift_datum(F.lit(-90.2), F.lit(38.6), G.CLARKE1866, G.WGS84, G.NAD27_TO_WGS84_SHIFT)
+    s = G.col(G.shift_datum("-90.2D", "38.6D", G.CLARKE1866, G.WGS84, G.NAD27_TO_WGS84_SHIFT))
     w = spark.range(1).select(s.alias("w")).first().w
     # NAD27 to WGS84 moves points near St. Louis by a few metres, mostly north.
     dn = (w.y - 38.6) * 111000.0
@@ -54,8 +53,8 @@ def test_area_centroid_with_hole_and_winding(spark):
     df = spark.createDataFrame([([[cw_outer, hole]],), ([[ring((0, 0), (2, 0), (2, 2), (0, 2))],
                                                         [ring((10, 0), (12, 0), (12, 2), (10, 2))]],)],
                                f"g {GEOM}")
-    rows = df.select(G.polygon_area(F.col("g")).alias("a"),
-                     G.polygon_centroid(F.col("g")).alias("c")).collect()
+    rows = df.select(G.col(G.polygon_area("g")).alias("a"),
+                     G.col(G.polygon_centroid("g")).alias("c")).collect()
     assert rows[0].a == 15.0
     assert abs(rows[0].c.x - (16 * 2 - 1.5) / 15) < 1e-12
     assert rows[1].a == 8.0
