@@ -323,7 +323,8 @@ def _ring_moments(ring: str, ox: str, oy: str) -> str:
 
 def ring_signed_area(ring: str) -> str:
     """Shoelace area of one ring, positive when counter-clockwise."""
-    return f"{_ring_moments(ring, f'{ring}[0].x', f'{ring}[0].y')}.a"
+    first = f"try_element_at({ring}, 1)"
+    return f"{_ring_moments(ring, f'{first}.x', f'{first}.y')}.a"
 
 
 def _sum(arr: str) -> str:
@@ -343,7 +344,8 @@ def polygon_area(geom: str) -> str:
 def polygon_centroid(geom: str) -> str:
     """Area-weighted centroid struct(x, y) with holes subtracted."""
     def body(g: str) -> str:
-        ox, oy = f"{g}[0][0][0].x", f"{g}[0][0][0].y"
+        first = f"try_element_at(try_element_at(try_element_at({g}, 1), 1), 1)"
+        ox, oy = f"{first}.x", f"{first}.y"
         p, r, i, acc, m = _var("poly"), _var("ring"), _var("i"), _var("acc"), _var("m")
         rings = (f"flatten(transform({g}, {p} -> transform({p}, ({r}, {i}) -> named_struct("
                  f"'m', {_ring_moments(r, ox, oy)}, 'role', IF({i} = 0, 1D, -1D)))))")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicspark.jobs.common import out_path, table
 from civicspark.plans import geo as G
 from civicspark.plans import incidents as P
-from civicspark.sources.sinks import write_partitioned
+from civicspark.sources.sinks import write_partitioned, write_snapshot
 from civicspark.sources.tables import read_parquet
 
 # The time-range query's window of file months.
@@ -36,10 +37,30 @@ def build_incident_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incident_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the feature table partitioned by year and month; return it read back."""
+    """Write the feature table partitioned by year and month, then a report of
+    the demographics join (matched and unmatched rows, unmatched names);
+    return the table read back."""
     path = out_path(spark, out_dir, "incident_features")
     write_partitioned(build_incident_features(spark, base_dir), path, ["year", "month"])
-    return read_parquet(spark, path).select(*P.FEATURE_COLUMNS)
+    written = read_parquet(spark, path).select(*P.FEATURE_COLUMNS)
+    write_snapshot(demographics_join_report(written), path + "_join_report")
+    return written
+
+
+def demographics_join_report(features: DataFrame) -> DataFrame:
+    """Matched and unmatched feature rows of the demographics join.
+
+    A matched row always carries a rent-burden mean (area demographics give
+    every area with pieces a value), so a null one marks a row without a
+    match.
+    """
+    matched = F.col("housing_cost_burden").isNotNull()
+    return features.agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(matched).alias("matched_rows"),
+        F.count_if(~matched).alias("unmatched_rows"),
+        F.count_if(F.col("neighborhood").isNull()).alias("null_name_rows"),
+        F.array_sort(F.collect_set(F.when(~matched, F.col("neighborhood"))))
+        .alias("unmatched_names"))
 
 
 def area_name_fixes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,8 +110,13 @@ def area_name_fixes(incidents: DataFrame, rules: DataFrame, areas: DataFrame) ->
 
 def incidents_in_period(incidents: DataFrame, start: tuple[int, int],
                         end: tuple[int, int]) -> DataFrame:
-    """Rows whose file month lies in [start, end]; prunes month partitions."""
-    ym = F.col("year") * 100 + F.col("month")
-    lo, hi = start[0] * 100 + start[1], end[0] * 100 + end[1]
-    years = list(range(start[0], end[0] + 1))
-    return incidents.filter(F.col("year").isin(*years) & (ym >= lo) & (ym <= hi))
+    """Rows whose file month lies in [start, end].
+
+    The range is written as comparisons on the year and month columns alone,
+    so it prunes month partitions of a partitioned table and is pushed to
+    Parquet row-group statistics otherwise.
+    """
+    y, m = F.col("year"), F.col("month")
+    after = (y > start[0]) | ((y == start[0]) & (m >= start[1]))
+    before = (y < end[0]) | ((y == end[0]) & (m <= end[1]))
+    return incidents.filter(y.between(start[0], end[0]) & after & before)

@@ -22,7 +22,7 @@ def parcel_centroids(shapes: DataFrame) -> DataFrame:
     The centroid is taken in the projected plane before conversion; the
     datum shift is the three-parameter NAD27 (CONUS) to WGS84 shift.
     """
-    c = shapes.filter(F.col("shape").isNotNull() & (F.size("shape") > 0)) \
+    c = shapes.filter(F.col("shape").isNotNull()) \
         .select("handle", G.col(G.polygon_centroid("shape")).alias("c"))
     nad27 = G.MISSOURI_EAST_NAD27_FT.inverse_point("c.x", "c.y")
     wgs = G.let(nad27, lambda v: G.shift_datum(f"{v}.x", f"{v}.y", G.CLARKE1866, G.WGS84,

@@ -113,7 +113,7 @@ def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for fid, content in zip(batch.column("file_id").to_pylist(),
                                 batch.column("content").to_pylist()):
             text = decode_text(content)
-            first = text.splitlines()[0] if text else ""
+            first = text.split("\n", 1)[0].rstrip("\r")
             for rec in csv.reader([first]):
                 for name in dict.fromkeys(rec):
                     ids.append(fid)
