@@ -27,10 +27,13 @@ def parcel_centroids(shapes: DataFrame) -> DataFrame:
     nad27 = G.MISSOURI_EAST_NAD27_FT.inverse_point("c.x", "c.y")
     wgs = G.let(nad27, lambda v: G.shift_datum(f"{v}.x", f"{v}.y", G.CLARKE1866, G.WGS84,
                                                  G.NAD27_TO_WGS84_SHIFT))
-    return c.select("handle", F.col("c")["x"].alias("centroid_x"),
-                    F.col("c")["y"].alias("centroid_y"), G.col(wgs).alias("w")) \
-        .select("handle", "centroid_x", "centroid_y", F.col("w")["x"].alias("longitude"),
-                F.col("w")["y"].alias("latitude"))
+    # The one-element inline is a barrier: filters on the outputs (as in the
+    # parcel join) cannot be pushed below it, so the projection series is
+    # evaluated once per shape instead of once per predicate.
+    return c.select("handle", G.col(wgs).alias("w"), "c").select(
+        "handle", F.inline(F.array(F.struct(
+            F.col("c")["x"].alias("centroid_x"), F.col("c")["y"].alias("centroid_y"),
+            F.col("w")["x"].alias("longitude"), F.col("w")["y"].alias("latitude")))))
 
 
 def require_fields(df: DataFrame, fields: list[str]) -> None:
