@@ -67,6 +67,12 @@ def _edge_rows(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
                     F.when(left_to_right, e["y2"]).otherwise(e["y1"]).alias(prefix + "yhi")))
 
 
+def _slabbed(edge_rows: DataFrame, prefix: str, slab: float) -> DataFrame:
+    """Each edge once per x-slab its x-range touches."""
+    lo, hi = F.floor(F.col(prefix + "xlo") / slab), F.floor(F.col(prefix + "xhi") / slab)
+    return edge_rows.withColumn("slab", F.explode(F.sequence(lo, hi)))
+
+
 def _y_at(prefix: str, x):
     xlo, xhi = F.col(prefix + "xlo"), F.col(prefix + "xhi")
     ylo, yhi = F.col(prefix + "ylo"), F.col(prefix + "yhi")
@@ -75,13 +81,16 @@ def _y_at(prefix: str, x):
 
 def overlap_areas(left: DataFrame, right: DataFrame, left_keys: list[str],
                   right_keys: list[str], left_geom: str, right_geom: str,
-                  cell: float, min_area: float = 0.0) -> DataFrame:
+                  cell: float, min_area: float = 0.0, slab: float | None = None) -> DataFrame:
     """Exact intersection area of every overlapping pair of two layers.
 
     Geometries must be in one planar coordinate system.  Returns the key
     columns of both sides (renamed ``l_<key>`` / ``r_<key>``) and
     ``intersect_area``; pairs whose overlap is not above ``min_area`` (those
-    that only touch, for example) give no row.
+    that only touch, for example) give no row.  ``slab`` is the width of the
+    x-slabs edges are joined on (default a quarter cell), which keeps the
+    work per pair near the number of edges that actually share x-ranges
+    rather than the product of both edge counts.
     """
     lk = ["l_" + k for k in left_keys]
     rk = ["r_" + k for k in right_keys]
@@ -90,11 +99,15 @@ def overlap_areas(left: DataFrame, right: DataFrame, left_keys: list[str],
     lp = _prepare(left, left_keys, left_geom, "l_").persist(StorageLevel.MEMORY_AND_DISK)
     rp = _prepare(right, right_keys, right_geom, "r_").persist(StorageLevel.MEMORY_AND_DISK)
     pairs = candidate_pairs(lp, rp, lk, rk, cell)
-    le = _edge_rows(lp, lk, "l_")
-    re = _edge_rows(rp, rk, "r_")
+    slab = slab or cell / 4.0
+    le = _slabbed(_edge_rows(lp, lk, "l_"), "l_", slab)
+    re = _slabbed(_edge_rows(rp, rk, "r_"), "r_", slab)
     lo = F.greatest(F.col("l_xlo"), F.col("r_xlo"))
     hi = F.least(F.col("l_xhi"), F.col("r_xhi"))
-    terms = pairs.join(le, lk).join(re, rk).filter(lo < hi)
+    # Edges meet only within a shared x-slab; a pair of edges is kept in the
+    # slab holding the left end of their shared x-range, once.
+    terms = pairs.join(le, lk).join(re, [*rk, "slab"]) \
+        .filter((lo < hi) & (F.col("slab") == F.floor(lo / slab)))
     u = _y_at("l_", lo) - _y_at("r_", lo)
     v = _y_at("l_", hi) - _y_at("r_", hi)
     w = hi - lo
