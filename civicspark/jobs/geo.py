@@ -44,7 +44,8 @@ def tract_area_overlay(spark: SparkSession, base_dir: str, out_dir: str | None =
     path = out_path(spark, out_dir, "overlay/tract_neighborhood")
     write_snapshot(overlay, path + "/table")
     saved = read_parquet(spark, path + "/table")
-    pieces = overlay_pieces(spark, table(spark, base_dir, "tracts"), table(spark, base_dir, "areas"))
+    pieces = overlay_pieces(spark, table(spark, base_dir, "tracts"), table(spark, base_dir, "areas"),
+                            saved)
     layer = saved.join(pieces.select("geoid", "neighborhood_id", "geometry"),
                        ["geoid", "neighborhood_id"], "left")
     write_geojson(layer, path + "/geojson", ["geoid", "countyfp", "neighborhood_id",

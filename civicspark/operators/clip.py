@@ -111,13 +111,20 @@ def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
               "g": clip_pair(r["l_g"], r["r_g"])} for r in rows], schema=_OUT_SCHEMA)
 
 
-def overlay_pieces(spark: SparkSession, tracts: DataFrame, areas: DataFrame) -> DataFrame:
-    """Clipped tract x neighborhood pieces, in WGS84, one row per overlap."""
+def overlay_pieces(spark: SparkSession, tracts: DataFrame, areas: DataFrame,
+                   pairs: DataFrame | None = None) -> DataFrame:
+    """Clipped tract x neighborhood pieces, in WGS84, one row per overlap.
+
+    ``pairs`` (geoid, neighborhood_id) are the overlapping pairs, usually a
+    written overlay table; without it they are computed here.
+    """
     from civicspark.plans.geo import UTM, WGS84_CODE, project_by_crs, residential_areas, study_tracts
     from civicspark.functions.geometry import col, project_geometry
     from civicspark.plans.geo import tract_area_overlay
     ship_package(spark)
-    pairs = tract_area_overlay(tracts, areas).select("geoid", "neighborhood_id")
+    if pairs is None:
+        pairs = tract_area_overlay(tracts, areas)
+    pairs = pairs.select("geoid", "neighborhood_id")
     t = study_tracts(tracts).select("geoid", project_by_crs("geometry", "crs", UTM).alias("l_g"))
     a = residential_areas(areas).select(F.col("area_id").alias("neighborhood_id"),
                                         project_by_crs("boundary", "crs", UTM).alias("r_g"))
