@@ -46,11 +46,11 @@ def feature_json(properties: list[str], geometry: str) -> Column:
 
 def write_geojson(df: DataFrame, path: str, properties: list[str], geometry: str,
                   shards: int = 1) -> str:
-    """Write a layer as GeoJSON FeatureCollections, one per output shard.
+    """Write a layer as GeoJSON FeatureCollections, one file per shard.
 
     Features are hash-spread over ``shards`` shards; each shard's features
     are concatenated into a single collection text, so a shard must fit in
-    one task (size ``shards`` for large layers).
+    one task (raise ``shards`` for large layers).
     """
     features = df.select(feature_json(properties, geometry).alias("f"))
     shard = F.pmod(F.xxhash64("f"), F.lit(shards)) if shards > 1 else F.lit(0)
@@ -58,5 +58,9 @@ def write_geojson(df: DataFrame, path: str, properties: list[str], geometry: str
                    .agg(F.concat(F.lit('{"type":"FeatureCollection","features":['),
                                  F.array_join(F.collect_list("f"), ","),
                                  F.lit("]}")).alias("value")))
-    collections.select("value").write.mode("overwrite").text(path)
+    if shards > 1:
+        # One directory per shard, so every file holds exactly one collection.
+        collections.write.mode("overwrite").partitionBy("shard").text(path)
+    else:
+        collections.select("value").write.mode("overwrite").text(path)
     return path
