@@ -73,12 +73,14 @@ def fix_area_names(df: DataFrame, rules: DataFrame, column: str = "neighborhood"
 
 
 def incident_features(counts: DataFrame, rules: DataFrame,
-                      demographics: DataFrame | None) -> DataFrame:
+                      demographics: DataFrame | None,
+                      population: DataFrame | None = None) -> DataFrame:
     """Area-month counts with fixed names and area demographics attached.
 
     Names are fixed after grouping, so two spellings of one area in a month
     stay two rows.  Without demographics the rows are still produced, with
-    null demographic columns.
+    null demographic columns.  ``population`` (neighborhood, population)
+    fills the per-1,000 incident rate; without it both stay typed nulls.
     """
     fixed = fix_area_names(counts, rules)
     if demographics is None:
@@ -89,10 +91,17 @@ def incident_features(counts: DataFrame, rules: DataFrame,
         d = demographics.select(F.col("neighborhood").alias("_dn"), "median_income",
                                 "housing_cost_burden", "flood_zone_pct")
         enriched = fixed.join(d, fixed["neighborhood"] == d["_dn"], "left").drop("_dn")
+    if population is None:
+        pop = F.lit(None).cast("int")
+        enriched = enriched.withColumn("population", pop)
+    else:
+        p = population.select(F.col("neighborhood").alias("_pn"),
+                              F.col("population").cast("int").alias("population"))
+        enriched = enriched.join(p, enriched["neighborhood"] == p["_pn"], "left").drop("_pn")
+    rate = F.try_divide(F.col("total_incidents") * 1000.0, F.col("population").cast("double"))
     return enriched.select(
         *[F.col(c) for c in FEATURE_COLUMNS[:9]],
-        F.lit(None).cast("double").alias("crime_rate_per_1000"),
-        F.lit(None).cast("int").alias("population"),
+        rate.alias("crime_rate_per_1000"), F.col("population"),
         "median_income", "housing_cost_burden", "flood_zone_pct")
 
 

@@ -78,6 +78,10 @@ def test_features_fix_names_after_grouping(spark, incidents, rules):
     assert all(r.crime_rate_per_1000 is None and r.population is None for r in feats.collect())
     unenriched = P.incident_features(counts, rules, None)
     assert unenriched.count() == counts.count()
+    pop = spark.createDataFrame([("Area A", 2000)], "neighborhood string, population int")
+    rated = P.incident_features(counts, rules, None, pop)
+    a = rated.filter((F.col("neighborhood") == "Area A") & (F.col("month") == 1)).first()
+    assert a.population == 2000 and a.crime_rate_per_1000 == 2.0
 
 
 def test_period_filter_prunes_partitions(spark, incidents, workdir):
