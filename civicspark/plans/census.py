@@ -59,8 +59,8 @@ def tract_values(payloads: DataFrame, counties: tuple[str, ...] = R.STUDY_COUNTI
 
 def census_tract_values(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the raw payloads by fetch date, then parse the newest full form."""
-    from civicspark.session import output_root
-    landing = (out_dir or output_root(spark)) + "/raw/census_payloads"
+    from civicspark.session import run_folder
+    landing = (out_dir or run_folder(spark, "census")) + "/raw/census_payloads"
     land_payloads(read_table(spark, base_dir, "census_payloads"), landing)
     landed = read_parquet(spark, landing).drop("fetch_date")
     return tract_values(landed)
