@@ -17,10 +17,11 @@ def write_snapshot(df: DataFrame, path: str) -> str:
 def write_partitioned(df: DataFrame, path: str, keys: list[str]) -> str:
     """Replace a whole table, laid out in one directory per partition value.
 
-    Rows are clustered by the partition keys first, so each task writes few
-    files per partition instead of one file per key it happens to hold.
+    Rows are rebalanced on the partition keys first: each task writes few
+    files per partition value, and AQE splits a partition value that holds a
+    large share of the rows over several tasks instead of one.
     """
-    (df.repartition(*[F.col(k) for k in keys]).write.mode("overwrite")
+    (df.hint("rebalance", *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path))
     return path
 
@@ -31,7 +32,7 @@ def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> str:
     Dynamic partition overwrite makes a rerun of the same month (or ingest
     date) idempotent.
     """
-    (df.repartition(*[F.col(k) for k in keys]).write.mode("overwrite")
+    (df.hint("rebalance", *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
     return path
 
