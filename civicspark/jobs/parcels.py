@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicspark.jobs.common import out_path, table
 from civicspark.plans import parcels as P
 from civicspark.session import utc_now_iso
-from civicspark.sources.sinks import write_snapshot
+from civicspark.sources.sinks import write_snapshot, write_snapshot_counted
 from civicspark.sources.tables import read_parquet
 
 
@@ -23,10 +23,18 @@ def build_parcels(spark: SparkSession, base_dir: str, ingested_at: str | None =
 
 
 def parcel_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the parcel snapshot and return it read back."""
+    """Replace the parcel snapshot, reconcile rows written with rows read
+    back (the report is written beside the table), and return the table."""
     path = out_path(spark, out_dir, "parcels")
-    write_snapshot(build_parcels(spark, base_dir), path)
-    return read_parquet(spark, path)
+    written = write_snapshot_counted(build_parcels(spark, base_dir), path)
+    parcels = read_parquet(spark, path)
+    read_back = parcels.count()
+    report = spark.createDataFrame([(written, read_back, written == read_back)],
+                                   "rows_written long, rows_read_back long, matches boolean")
+    write_snapshot(report, path + "_reconcile")
+    if written != read_back:
+        raise RuntimeError(f"parcel snapshot wrote {written} rows but reads back {read_back}")
+    return parcels
 
 
 def build_parcel_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civicspark.functions.geometry import col, geojson_geometry
@@ -14,6 +14,17 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_snapshot_counted(df: DataFrame, path: str) -> int:
+    """Replace a whole table and return the rows written.
+
+    The count is observed during the write job itself, so reconciling it
+    with the table read back costs no extra pass over the input.
+    """
+    observed = Observation("rows_written")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observed.get["rows"])
+
+
 def write_partitioned(df: DataFrame, path: str, keys: list[str]) -> str:
     """Replace a whole table, laid out in one directory per partition value.
 

@@ -70,3 +70,11 @@ def test_parcel_table_join_fans_out(spark):
     assert len(h1) == 2 and h1[0].appraised_value is None and h1[0].ward == "3"
     h2 = [r for r in rows if r.parcel_id == "h2"][0]
     assert h2.latitude is None and h2.neighborhood is None and h2.ward is None
+
+
+def test_parcel_ingest_reconciles(spark, tiny, workdir):
+    from civicspark.jobs import parcels as J
+    table = J.parcel_ingest(spark, tiny, workdir)
+    report = spark.read.parquet(workdir + "/parcels_reconcile").first()
+    assert report.matches and report.rows_written == table.count()
+    assert table.columns == P.PARCEL_COLUMNS
