@@ -70,3 +70,17 @@ def area_name_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incidents_in_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.incidents_in_period(table(spark, base_dir, "incidents"), PERIOD_START, PERIOD_END)
+
+
+def incident_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest landed version of every incident id, with its version count."""
+    return P.latest_versions(table(spark, base_dir, "incidents"))
+
+
+def incident_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid incidents per square kilometre of each residential area per file month."""
+    from civicspark.plans.geo import area_sizes, residential_areas
+    rules = table(spark, base_dir, "rule_codes")
+    counts = P.area_month_counts(table(spark, base_dir, "incidents"), rules)
+    sizes = area_sizes(residential_areas(table(spark, base_dir, "areas")))
+    return P.incident_density(counts, rules, sizes)

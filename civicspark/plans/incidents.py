@@ -129,3 +129,34 @@ def incidents_in_period(incidents: DataFrame, start: tuple[int, int],
     after = (y > start[0]) | ((y == start[0]) & (m >= start[1]))
     before = (y < end[0]) | ((y == end[0]) & (m <= end[1]))
     return incidents.filter(y.between(start[0], end[0]) & after & before)
+
+
+def latest_versions(incidents: DataFrame) -> DataFrame:
+    """One row per incident id: its version from the latest file month.
+
+    Supplements arrive in later files, so the latest (year, month) wins,
+    then the later ingest time and source path.  ``max_by`` aggregates
+    partially, so an id repeated across many rows is reduced per task before
+    the shuffle; rows without an id are not versions of anything and drop.
+    """
+    cols = [c for c in incidents.columns if c != "incident_id"]
+    order = F.struct("year", "month", "_ingested_at", "_source",
+                     F.xxhash64(*[F.col(c) for c in cols]).alias("_tie"))
+    latest = incidents.filter(F.col("incident_id").isNotNull()).groupBy("incident_id").agg(
+        F.max_by(F.struct(*cols), order).alias("v"), F.count(F.lit(1)).alias("versions"))
+    return latest.select("incident_id", "v.*", "versions")
+
+
+def incident_density(counts: DataFrame, rules: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Valid incidents per square kilometre of each residential area and month.
+
+    Spelling fixes are applied before grouping here, so each area has one
+    row per month; names that match no residential area are left out.
+    """
+    fixed = fix_area_names(counts, rules).groupBy("neighborhood", "year", "month") \
+        .agg(F.sum("total_incidents").alias("total_incidents"))
+    s = sizes.select(F.col("area_name").alias("neighborhood"), "area_m2")
+    return fixed.join(s, "neighborhood").select(
+        "neighborhood", "year", "month", "total_incidents",
+        (F.col("area_m2") / 1e6).alias("area_km2"),
+        (F.col("total_incidents") / (F.col("area_m2") / 1e6)).alias("incidents_per_km2"))

@@ -91,3 +91,26 @@ def test_period_filter_prunes_partitions(spark, incidents, workdir):
     assert {r.month for r in df.collect()} == {8}
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan.replace(" ", "")
+
+
+def test_latest_versions(spark):
+    schema = "incident_id string, ucr_category string, is_supplemented string, " \
+             "_source string, _ingested_at string, year int, month int"
+    rows = [("1", "Robbery", "N", "a", "t1", 2024, 1),
+            ("1", "Robbery", "N", "a", "t1", 2024, 1),  # exact repeat
+            ("1", "Aggravated Assault", "Y", "b", "t2", 2024, 3),
+            ("2", "Arson", None, "a", "t1", 2024, 1),
+            (None, "Arson", None, "a", "t1", 2024, 1)]
+    got = {r.incident_id: r for r in P.latest_versions(spark.createDataFrame(rows, schema)).collect()}
+    assert set(got) == {"1", "2"}
+    assert got["1"].ucr_category == "Aggravated Assault" and got["1"].versions == 3
+    assert got["2"].versions == 1
+
+
+def test_density(spark, rules):
+    counts = spark.createDataFrame([("Area B", 2024, 1, 3), ("Area Bee", 2024, 1, 1),
+                                    ("Nowhere", 2024, 1, 5)],
+                                   "neighborhood string, year int, month int, total_incidents long")
+    sizes = spark.createDataFrame([("Area B", 2e6)], "area_name string, area_m2 double")
+    rows = P.incident_density(counts, rules, sizes).collect()
+    assert len(rows) == 1 and rows[0].total_incidents == 4 and rows[0].incidents_per_km2 == 2.0
