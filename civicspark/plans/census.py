@@ -38,8 +38,9 @@ def newest_full_payload(payloads: DataFrame) -> DataFrame:
 def tract_values(payloads: DataFrame, counties: tuple[str, ...] = R.STUDY_COUNTIES) -> DataFrame:
     """One row per tract of the study counties: income and rent-burden share.
 
-    Repeated header rows are dropped; the -666666666 marker stays a number so
-    that downstream means treat it as the reference pipeline does.
+    Repeated header rows are dropped; the -666666666 marker stays a number,
+    so area means include it and the serving layer later drops areas whose
+    mean income is not positive.
     """
     chosen = newest_full_payload(payloads)
     rows = chosen.select(F.col("rows")[0].alias("header"),

@@ -1,4 +1,4 @@
-"""Fixed rule tables and constants of the civic pipeline.
+"""Fixed rule tables and constants of the civic jobs.
 
 Data-driven rules (offense classes, area spelling fixes) live in the
 ``rule_codes`` table; the values below are the ones that come with the

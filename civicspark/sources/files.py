@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Columns of the area demographics CSV and the names the pipeline uses.
+# Columns of the area demographics CSV and the names the jobs use.
 DEMOGRAPHICS_CSV_SCHEMA = ("NHD_NAME string, income double, housing_cost_burden_ratio double, "
                            "flood_zone_pct double")
 DEMOGRAPHICS_RENAMES = {"NHD_NAME": "neighborhood", "income": "median_income",
@@ -19,7 +19,7 @@ WEATHER_RECORD_SCHEMA = ("STATION string, DATE string, TMAX string, TMIN string,
 
 
 def read_demographics_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The typed area demographics CSV, renamed to the pipeline's columns."""
+    """The typed area demographics CSV, renamed to the jobs' columns."""
     df = spark.read.csv(path, header=True, schema=DEMOGRAPHICS_CSV_SCHEMA, mode="PERMISSIVE")
     return df.withColumnsRenamed(DEMOGRAPHICS_RENAMES)
 
