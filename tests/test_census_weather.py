@@ -10,6 +10,7 @@ SHORT = ["NAME", "B19013_001E", "B25070_001E", "B08303_001E", "state", "county",
 
 
 def payloads(spark):
+    # Made-up census responses for the test, with a repeated header and a marker.
     body_new = [FULL, ["t1", "50000", "100", "10", "10", "10", "10", "29", "510", "000100"],
                 FULL, ["t2", "-666666666", "0", "1", "1", "1", "1", "29", "189", "000200"],
                 ["t3", None, "100", None, "1", "1", "1", "29", "189", "000300"],

@@ -18,6 +18,7 @@ def rules(spark):
 
 @pytest.fixture()
 def incidents(spark):
+    # Made-up incident rows for the test.
     rows = [
         ("1", "2024-01-15", "Area A", "Robbery", 2024, 1, None, None),
         ("2", "2024-01-16", "Area A", "Arson", 2024, 1, None, None),

@@ -8,6 +8,7 @@ AREAS = [(16, "Area 16", "residential"), (21, "Area 21", "residential"),
 
 
 def parcels(spark):
+    # Made-up land records for the test; money in thousands.
     k = 1000.0
     rows = [("p1", "21", "Y", 45 * k, 135 * k), ("p2", "21.0", "N", 78 * k, 234 * k),
             ("p3", " 21", "N", 52 * k, 156 * k), ("p4", "21", "y", 30 * k, 90 * k),
