@@ -8,6 +8,8 @@ filters on them prune whole directories.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,11 +36,29 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the session's Hadoop file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+                    .exists(hpath))
+    except Exception:
+        return os.path.exists(_local(path))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    except Exception:
+        return os.path.isdir(_local(path))
 
 
 def stream_source(spark: SparkSession, reader, path: str) -> DataFrame:
