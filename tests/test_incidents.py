@@ -115,3 +115,12 @@ def test_density(spark, rules):
     sizes = spark.createDataFrame([("Area B", 2e6)], "area_name string, area_m2 double")
     rows = P.incident_density(counts, rules, sizes).collect()
     assert len(rows) == 1 and rows[0].total_incidents == 4 and rows[0].incidents_per_km2 == 2.0
+
+
+def test_counts_do_not_depend_on_partitioning(spark, sf001):
+    from civicspark.jobs import incidents as J
+    base = J.area_month_counts(spark, sf001)
+    inc = spark.read.parquet(f"{sf001}/incidents.parquet").repartition(13, "incident_id")
+    rules = spark.read.parquet(f"{sf001}/rule_codes.parquet").repartition(3)
+    other = P.area_month_counts(inc, rules)
+    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
