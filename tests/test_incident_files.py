@@ -85,3 +85,11 @@ def test_stream_replaces_relanded_path(spark, workdir):
     batch = spark.read.parquet(workdir + "/b").select(*R.INCIDENT_COLUMNS).drop("_ingested_at")
     assert streamed.count() == 3
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_ingest_job_keeps_file_report(spark, tiny, workdir):
+    from civicspark.jobs import incident_files as J
+    rows = J.incident_file_ingest(spark, tiny, workdir)
+    report = spark.read.parquet(workdir + "/file_report")
+    assert report.filter("status = 'ok'").agg(F.sum("data_rows")).first()[0] == rows.count()
+    assert report.filter("status != 'ok'").count() >= 1
