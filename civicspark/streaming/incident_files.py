@@ -25,14 +25,25 @@ FILE_SCHEMA = "file_id bigint, path string, landed_at timestamp, content binary"
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     ingested_at = utc_now_iso()
     landing = f"{out_dir}/landing"
-    (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing))
-    landed = read_parquet(spark, landing).drop("batch_id").dropDuplicates(["file_id"])
     y, m = S.data_month(F.col("path"))
-    touched = batch.select(y.alias("year"), m.alias("month")).dropna().distinct()
-    # Files of the touched months, from all batches so far.
-    candidates = landed.withColumn("year", y).withColumn("month", m) \
-        .join(touched, ["year", "month"], "left_semi").drop("year", "month")
+    # Raw rows land by data month and batch: a replayed batch overwrites only
+    # its own partitions, and later batches read only the months they touch.
+    (batch.withColumn("year", y).withColumn("month", m).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month", "batch_id").parquet(landing))
+    # The months one batch touches are a handful of values; as literals they
+    # prune the landing partitions at planning time.
+    touched = [(r.year, r.month) for r in
+               batch.select(y.alias("year"), m.alias("month")).dropna().distinct().collect()]
+    if not touched:
+        return
+    in_touched = None
+    for year, month in touched:
+        cond = (F.col("year") == year) & (F.col("month") == month)
+        in_touched = cond if in_touched is None else in_touched | cond
+    # Files of the touched months, from all batches so far (partition pruned).
+    candidates = read_parquet(spark, landing).filter(in_touched) \
+        .drop("year", "month", "batch_id").dropDuplicates(["file_id"])
     staging = f"{out_dir}/staging/batch-{batch_id}"
     write_snapshot(S.parse_incident_files(spark, candidates), staging)
     rows = S.canonical_rows(read_parquet(spark, staging), ingested_at)
