@@ -112,8 +112,10 @@ def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ids, names = [], []
         for fid, content in zip(batch.column("file_id").to_pylist(),
                                 batch.column("content").to_pylist()):
-            text = decode_text(content)
-            first = text.split("\n", 1)[0].rstrip("\r")
+            # Only the bytes up to the first line break are decoded.
+            raw = content or b""
+            end = raw.find(b"\n")
+            first = decode_text(raw if end < 0 else raw[:end]).rstrip("\r")
             for rec in csv.reader([first]):
                 for name in dict.fromkeys(rec):
                     ids.append(fid)
