@@ -2,7 +2,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from civicspark.functions import geometry as G
 from civicspark.operators.clip import clip_pair

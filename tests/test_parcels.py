@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from civicspark.plans import parcels as P
 
