@@ -41,11 +41,6 @@ def clean_key(c: Column) -> Column:
     return F.when((t != "") & (F.lower(t) != "nan"), t)
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Round half-up on the decimal value of a double (Spark ``round``)."""
-    return F.round(c, places)
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double, null when the denominator is 0 or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))

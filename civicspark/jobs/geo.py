@@ -88,3 +88,15 @@ def overlay_weight_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def census_counties(spark: SparkSession, base_dir: str) -> DataFrame:
     vals = tract_values(table(spark, base_dir, "census_payloads"))
     return vals.select(F.array_join(F.array_sort(F.collect_set("countyfp")), ",").alias("c"))
+
+
+def build_area_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.area_population(P.load_overlay(spark, base_dir), table(spark, base_dir, "tract_population"),
+                             table(spark, base_dir, "areas"))
+
+
+def area_population(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Residents of each residential neighborhood, written as a snapshot."""
+    path = out_path(spark, out_dir, "area_population")
+    write_snapshot(build_area_population(spark, base_dir), path)
+    return read_parquet(spark, path)

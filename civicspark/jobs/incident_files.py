@@ -10,7 +10,7 @@ from civicspark import rules as R
 from civicspark.jobs.common import table
 from civicspark.plans import incident_files as P
 from civicspark.session import run_folder, utc_now_iso
-from civicspark.sources.sinks import write_snapshot
+from civicspark.sources.sinks import without_placeholders, write_snapshot
 from civicspark.sources.tables import read_parquet
 
 MANIFEST_FIRST = date(2024, 1, 1)
@@ -28,7 +28,7 @@ def incident_file_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
                             f"{root}/staging/parsed", utc_now_iso())
     # Per-file outcome (ok, empty, header_only, unreadable, no_month) with rows yielded.
     write_snapshot(report, f"{root}/file_report")
-    return read_parquet(spark, f"{root}/incidents").select(*R.INCIDENT_COLUMNS)
+    return without_placeholders(read_parquet(spark, f"{root}/incidents").select(*R.INCIDENT_COLUMNS))
 
 
 def incident_header_map(spark: SparkSession, base_dir: str) -> DataFrame:

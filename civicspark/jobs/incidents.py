@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,10 @@ def build_incident_features(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = P.area_month_counts(table(spark, base_dir, "incidents"), rules)
     try:
         demographics = G.load_area_demographics(spark, base_dir)
-    except Exception:
+    except AnalysisException as missing:
+        # Without the census and boundary tables the counts are still published.
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         demographics = None
     return P.incident_features(counts, rules, demographics)
 
@@ -84,3 +88,19 @@ def incident_density(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = P.area_month_counts(table(spark, base_dir, "incidents"), rules)
     sizes = area_sizes(residential_areas(table(spark, base_dir, "areas")))
     return P.incident_density(counts, rules, sizes)
+
+
+def incident_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly incidents per 1,000 residents of each neighborhood."""
+    from civicspark.jobs.geo import area_population
+    rules = table(spark, base_dir, "rule_codes")
+    counts = P.area_month_counts(table(spark, base_dir, "incidents"), rules)
+    return P.incident_rates(P.fix_area_names(counts, rules), area_population(spark, base_dir))
+
+
+def daily_incident_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's incidents beside that day's weather; days without weather stay."""
+    from civicspark.plans.weather import daily_weather
+    valid = P.valid_flags(table(spark, base_dir, "incidents"))
+    days = P.daily_incidents(P.standardize(valid, table(spark, base_dir, "rule_codes")))
+    return days.join(daily_weather(table(spark, base_dir, "weather_obs")), "date", "left")

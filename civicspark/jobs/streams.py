@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.session import checkpoint_root, run_folder
@@ -12,7 +14,7 @@ from civicspark.streaming import transit as TS
 
 def _folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
     root = out_dir or run_folder(spark, job)
-    name = root.rstrip("/").split("/")[-1]
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
     return root, f"{checkpoint_root(spark)}/streams/{job}/{name}"
 
 

@@ -79,6 +79,10 @@ def _y_at(prefix: str, x):
     return ylo + (yhi - ylo) * ((x - xlo) / (xhi - xlo))
 
 
+# Share of the summed terms below which an overlap is rounding residue.
+ROUNDING = 1e-9
+
+
 def overlap_areas(left: DataFrame, right: DataFrame, left_keys: list[str],
                   right_keys: list[str], left_geom: str, right_geom: str,
                   cell: float, min_area: float = 0.0, slab: float | None = None) -> DataFrame:
@@ -114,5 +118,8 @@ def overlap_areas(left: DataFrame, right: DataFrame, left_keys: list[str],
     integral = F.when(u * v >= 0, w * F.abs(u + v) / 2.0) \
         .otherwise(w * (u * u + v * v) / (2.0 * (F.abs(u) + F.abs(v))))
     contrib = F.col("l_s") * F.col("r_s") * integral
-    areas = terms.groupBy(*lk, *rk).agg((F.sum(contrib) * -0.5).alias("intersect_area"))
-    return areas.filter(F.col("intersect_area") > F.lit(min_area))
+    areas = terms.groupBy(*lk, *rk).agg((F.sum(contrib) * -0.5).alias("intersect_area"),
+                                        F.sum(F.abs(contrib)).alias("summed"))
+    # Terms of polygons apart cancel up to rounding; what is left is no overlap.
+    overlapping = F.col("intersect_area") > F.greatest(F.lit(min_area), F.col("summed") * ROUNDING)
+    return areas.filter(overlapping).drop("summed")

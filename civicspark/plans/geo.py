@@ -6,6 +6,7 @@ layers are in geographic WGS84 (EPSG:4326), NAD83 taken as WGS84.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,13 +64,16 @@ def fallback_boundary_layer(areas: DataFrame) -> DataFrame:
 
 
 def publish_boundary_layer(areas: DataFrame, path: str) -> DataFrame:
-    """Write the boundary layer as GeoJSON; fall back to null geometry on failure."""
-    layer = boundary_layer(areas)
+    """Write the boundary layer as GeoJSON.
+
+    Areas without a usable boundary column are published by id and name with
+    null geometry; an error while writing fails the job.
+    """
     try:
-        write_geojson(layer, path, ["neighborhood_id", "neighborhood_name"], "geometry")
-    except Exception:
+        layer = boundary_layer(areas)
+    except AnalysisException:
         layer = fallback_boundary_layer(areas)
-        write_geojson(layer, path, ["neighborhood_id", "neighborhood_name"], "geometry")
+    write_geojson(layer, path, ["neighborhood_id", "neighborhood_name"], "geometry")
     return layer
 
 
@@ -199,6 +203,22 @@ def load_flood_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return flood_coverage(read_table(spark, base_dir, "flood_zones"), _areas(spark, base_dir))
 
 
+def area_population(overlay: DataFrame, population: DataFrame, areas: DataFrame) -> DataFrame:
+    """Residents of each residential neighborhood, by area-weighted tracts.
+
+    Only the newest vintage counts; negative markers are missing, and a
+    neighborhood none of whose tracts has a value gets null.
+    """
+    newest = population.agg(F.max("vintage").alias("vintage"))
+    known = (population.join(newest, "vintage").filter(F.col("population") >= 0)
+             .groupBy("geoid").agg(F.max("population").alias("residents")))
+    shares = overlay.join(known, "geoid").groupBy("neighborhood_name").agg(
+        F.sum(F.col("residents") * F.col("area_weight")).alias("population"))
+    names = residential_areas(areas).select(F.col("area_name").alias("neighborhood_name")).distinct()
+    return names.join(shares, "neighborhood_name", "left").select(
+        F.col("neighborhood_name").alias("neighborhood"), "population")
+
+
 def load_area_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
     from civicspark.plans.census import tract_values
     return area_demographics(load_overlay(spark, base_dir),

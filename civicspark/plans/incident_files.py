@@ -30,7 +30,8 @@ def ingest_files(spark: SparkSession, files: DataFrame, table_path: str, staging
     rows = S.canonical_rows(parsed, ingested_at)
     if rows.select("year").limit(1).count() == 0:
         raise NoMonthLoaded("no landed incident file yielded rows")
-    replace_partitions(rows, table_path, ["year", "month"])
+    months = parsed.select("year", "month").dropna()
+    replace_partitions(rows, table_path, ["year", "month"], covered=months)
     return S.file_report(parsed)
 
 

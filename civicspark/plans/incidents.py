@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark import rules as R
-from civicspark.functions.cleaning import parse_incident_date, round_half_up, rule_lookup, safe_ratio
+from civicspark.functions.cleaning import parse_incident_date, rule_lookup, safe_ratio
 
 FEATURE_COLUMNS = ["neighborhood", "year", "month", "total_incidents", "violent_count",
                    "property_count", "drug_count", "other_count", "violent_crime_pct",
@@ -61,7 +61,7 @@ def area_month_counts(incidents: DataFrame, rules: DataFrame) -> DataFrame:
         F.count_if(cls == R.OTHER_CLASS).alias("other_count"))
     return counts.withColumn(
         "violent_crime_pct",
-        round_half_up(safe_ratio(F.col("violent_count"), F.col("total_incidents")), 4))
+        F.round(safe_ratio(F.col("violent_count"), F.col("total_incidents")), 4))
 
 
 def fix_area_names(df: DataFrame, rules: DataFrame, column: str = "neighborhood") -> DataFrame:
@@ -105,6 +105,27 @@ def incident_features(counts: DataFrame, rules: DataFrame,
         "median_income", "housing_cost_burden", "flood_zone_pct")
 
 
+def incident_rates(counts: DataFrame, population: DataFrame) -> DataFrame:
+    """Incidents per 1,000 residents for each neighborhood and file month.
+
+    ``counts`` has fixed names; spellings of one area share a row.  The rate is
+    null without a population or with none.
+    """
+    totals = counts.groupBy("neighborhood", "year", "month").agg(F.sum("total_incidents").alias("total_incidents"))
+    rate = F.try_divide(F.col("total_incidents") * 1000.0, F.col("population"))
+    return totals.join(population, "neighborhood", "left").select(
+        "neighborhood", "year", "month", "total_incidents", "population", rate.alias("crime_rate_per_1000"))
+
+
+def daily_incidents(standardized: DataFrame) -> DataFrame:
+    """Incidents by the date they occurred; dates that can't be read are left out."""
+    known = standardized.filter(F.col("occurred_date_iso").isNotNull())
+    return known.groupBy(F.col("occurred_date_iso").alias("date")).agg(
+        F.count(F.lit(1)).alias("total_incidents"),
+        F.count_if(F.col("crime_class") == "violent").alias("violent_incidents"),
+        F.count_if(F.col("crime_class") == "property").alias("property_incidents"))
+
+
 def area_name_fixes(incidents: DataFrame, rules: DataFrame, areas: DataFrame) -> DataFrame:
     """Each raw neighborhood spelling, its canonical name and whether it is known."""
     raw = incidents.groupBy(F.col("neighborhood").alias("raw_name")) \

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicspark import rules as R
 from civicspark.functions import geometry as G
-from civicspark.functions.cleaning import (clean_key, integral_code, nan_to_null, round_half_up,
+from civicspark.functions.cleaning import (clean_key, integral_code, nan_to_null,
                                            vacancy_flag)
 
 PARCEL_COLUMNS = ["parcel_id", "address", "neighborhood", "ward", "latitude", "longitude",
@@ -87,14 +87,14 @@ def parcel_features(parcels: DataFrame, areas: DataFrame) -> DataFrame:
     agg = named.groupBy(F.col("code").alias("neighborhood_id"), "neighborhood_name").agg(
         F.count(F.lit(1)).alias("total_parcels"),
         F.sum(vacant).cast("bigint").alias("vacant_parcels"),
-        round_half_up(F.avg(F.when(av > 0, av)), 2).alias("avg_assessed_value"),
-        round_half_up(F.avg(F.when(ap > 0, ap)), 2).alias("avg_appraised_value"),
-        round_half_up(F.sum(av.cast("decimal(38,6)")).cast("double"), 2)
+        F.round(F.avg(F.when(av > 0, av)), 2).alias("avg_assessed_value"),
+        F.round(F.avg(F.when(ap > 0, ap)), 2).alias("avg_appraised_value"),
+        F.round(F.sum(av.cast("decimal(38,6)")).cast("double"), 2)
         .alias("total_assessed_value"))
     return agg.select("neighborhood_id", "neighborhood_name", "total_parcels", "vacant_parcels",
                       "avg_assessed_value", "avg_appraised_value", "total_assessed_value",
                       (F.col("total_parcels") - F.col("vacant_parcels")).alias("occupied_parcels"),
-                      round_half_up(F.col("vacant_parcels") / F.col("total_parcels"), 4)
+                      F.round(F.col("vacant_parcels") / F.col("total_parcels"), 4)
                       .alias("vacancy_rate"))
 
 

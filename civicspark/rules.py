@@ -69,7 +69,6 @@ STOP_LON_RANGE = (-91.0, -89.7)
 # Census: the two study counties, the missing-value marker, and the columns
 # of the full-form payload.
 STUDY_COUNTIES = ("510", "189")
-CENSUS_MISSING_MARKER = -666666666.0
 CENSUS_INCOME = "B19013_001E"
 CENSUS_RENT_TOTAL = "B25070_001E"
 CENSUS_RENT_BUCKETS = ("B25070_007E", "B25070_008E", "B25070_009E", "B25070_010E")
@@ -80,7 +79,6 @@ RESIDENTIAL = "residential"
 # Rule names inside the rule_codes table.
 RULE_OFFENSE_CLASS = "offense_class"
 RULE_AREA_SPELLING = "area_spelling"
-CRIME_CLASSES = ("violent", "property", "drug")
 OTHER_CLASS = "other"
 
 # Model table: features, target, split seed and train share.

@@ -44,11 +44,15 @@ def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
     ``properties`` is the DDL of the property fields to keep.
     """
     coords = "array<array<array<array<double>>>>"
+    # Coordinates nest by geometry type, so they are first kept as text.
     schema = (f"type string, features array<struct<type: string, properties: struct<{properties}>, "
-              f"geometry: struct<type: string, coordinates: {coords}>>>")
+              f"geometry: struct<type: string, coordinates: string>>>")
     raw = spark.read.schema(schema).option("multiLine", "true").json(path)
     feats = raw.select(F.explode("features").alias("f"))
-    geom = F.transform(F.col("f.geometry.coordinates"), lambda poly: F.transform(
+    found = F.col("f.geometry.coordinates")
+    polygons = F.from_json(F.when(F.col("f.geometry.type") == "Polygon", F.concat(F.lit("["), found, F.lit("]")))
+                           .otherwise(found), coords)
+    geom = F.transform(polygons, lambda poly: F.transform(
         poly, lambda ring: F.transform(ring, lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))))
     return feats.select("f.properties.*", geom.alias("geometry"))
 

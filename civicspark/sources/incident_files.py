@@ -23,10 +23,14 @@ from civicspark import rules as R
 from civicspark.functions.cleaning import to_number
 from civicspark.session import ship_package
 
+# Fields may be of any length.
+csv.field_size_limit(2**31 - 1)
+
 _NOT_NAME = re.compile(r"[^a-z0-9_]")
 ALIAS_TO_FIELD = {alias: field for field, aliases in R.INCIDENT_HEADER_ALIASES.items()
                   for alias in aliases}
 
+ROWS_PER_BATCH = 5000
 FILE_OK, FILE_EMPTY, FILE_HEADER_ONLY, FILE_UNREADABLE = "ok", "empty", "header_only", "unreadable"
 
 _PARSED = pa.schema([("file_id", pa.int64()), ("kind", pa.string()), ("status", pa.string()),
@@ -85,26 +89,28 @@ def conform_file(records: list[list[str]]) -> tuple[str, list[list[str | None]]]
     return FILE_OK, rows
 
 
+def read_file(content: bytes | None) -> tuple[str, list[list[str | None]]]:
+    """Status and rows of one file; one that is not CSV is unreadable."""
+    try:
+        return conform_file(read_records(content))
+    except csv.Error:
+        return FILE_UNREADABLE, []
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of each file in batches of bounded length, then its status."""
+    def made(fid: int, kind: str, status: str | None, count: int | None, rows: list) -> pa.RecordBatch:
+        fields = list(zip(*rows)) if rows else [()] * len(R.INCIDENT_FIELDS)
+        head = [[value] * len(rows) for value in (fid, kind, status, count)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, type=f.type) for c, f in zip([*head, *fields], _PARSED)], schema=_PARSED)
+
     for batch in batches:
-        out = {name: [] for name in _PARSED.names}
-        for fid, content in zip(batch.column("file_id").to_pylist(),
-                                batch.column("content").to_pylist()):
-            status, rows = conform_file(read_records(content))
-            for row in rows:
-                out["file_id"].append(fid)
-                out["kind"].append("row")
-                out["status"].append(None)
-                out["data_rows"].append(None)
-                for field, value in zip(R.INCIDENT_FIELDS, row):
-                    out[field].append(value)
-            out["file_id"].append(fid)
-            out["kind"].append("file")
-            out["status"].append(status)
-            out["data_rows"].append(len(rows))
-            for field in R.INCIDENT_FIELDS:
-                out[field].append(None)
-        yield pa.RecordBatch.from_pydict(out, schema=_PARSED)
+        for fid, content in zip(batch.column("file_id").to_pylist(), batch.column("content")):
+            status, rows = read_file(content.as_py())
+            for start in range(0, len(rows), ROWS_PER_BATCH):
+                yield made(fid, "row", None, None, rows[start:start + ROWS_PER_BATCH])
+            yield made(fid, "file", status, len(rows), [[None] * len(R.INCIDENT_FIELDS)])
 
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

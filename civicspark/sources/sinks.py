@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civicspark.functions.geometry import col, geojson_geometry
+from civicspark.sources.tables import path_exists
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
@@ -37,17 +38,30 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str]) -> str:
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> str:
+def replace_partitions(df: DataFrame, path: str, keys: list[str],
+                       covered: DataFrame | None = None) -> str:
     """Replace only the partitions present in ``df``; other partitions stay.
 
     Dynamic partition overwrite makes a rerun of the same month (or ingest
-    date) idempotent.
+    date) idempotent.  It can't empty a partition, so an earlier one that
+    ``covered`` lists but ``df`` has no rows for gets a single row of nulls,
+    which ``without_placeholders`` leaves out on reading.
     """
+    if covered is not None and path_exists(df.sparkSession, path):
+        present = df.sparkSession.read.schema(df.select(*keys).schema).parquet(path).distinct()
+        empty = (covered.select(*keys).distinct().join(present, keys, "left_semi")
+                 .join(df.select(*keys).distinct(), keys, "left_anti"))
+        df = df.unionByName(empty, allowMissingColumns=True)
     (df.hint("rebalance", *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
     return path
 
 
+def without_placeholders(df: DataFrame) -> DataFrame:
+    """Rows of a table with provenance; partitions emptied later hold one without."""
+    return df.filter(F.col("_source").isNotNull())
+
+
 def feature_json(properties: list[str], geometry: str) -> Column:
     """One GeoJSON Feature as JSON text."""
     return F.to_json(F.struct(

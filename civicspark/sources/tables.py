@@ -18,22 +18,17 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one landed table by name.
+    """Scan one landed table by name, with the files it holds now."""
+    return spark.read.parquet(table_path(base_dir, name))
 
-    Landed inputs are read-only, so one scan per session and path is reused:
-    jobs that read a table in several branches list its files and read its
-    footers once.  Published tables are read fresh with ``read_parquet``.
-    """
-    scans = spark.__dict__.setdefault("_civicspark_scans", {})
-    path = table_path(base_dir, name)
-    if path not in scans:
-        scans[path] = spark.read.parquet(path)
-    return scans[path]
 
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Scan a published table (a file or a partitioned directory).
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a published table (a file or a partitioned directory)."""
-    return spark.read.parquet(path)
+    With a schema, partition columns keep their declared types and a table
+    without rows can be read.
+    """
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def _local(path: str) -> str:

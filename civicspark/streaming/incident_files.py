@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civicspark import rules as R
 from civicspark.session import utc_now_iso
 from civicspark.sources import incident_files as S
-from civicspark.sources.sinks import replace_partitions, write_snapshot
+from civicspark.sources.sinks import replace_partitions, without_placeholders, write_snapshot
 from civicspark.sources.tables import read_parquet, stream_source
 
 FILE_SCHEMA = "file_id bigint, path string, landed_at timestamp, content binary"
@@ -43,11 +43,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
         in_touched = cond if in_touched is None else in_touched | cond
     # Files of the touched months, from all batches so far (partition pruned).
     candidates = read_parquet(spark, landing).filter(in_touched) \
-        .drop("year", "month", "batch_id").dropDuplicates(["file_id"])
+        .drop("year", "month", "batch_id")
     staging = f"{out_dir}/staging/batch-{batch_id}"
     write_snapshot(S.parse_incident_files(spark, candidates), staging)
     rows = S.canonical_rows(read_parquet(spark, staging), ingested_at)
-    replace_partitions(rows, f"{out_dir}/incidents", ["year", "month"])
+    covered = spark.createDataFrame(touched, "year int, month int")
+    replace_partitions(rows, f"{out_dir}/incidents", ["year", "month"], covered)
 
 
 def start(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
@@ -72,4 +73,4 @@ def start(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
 
 
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{out_dir}/incidents").select(*R.INCIDENT_COLUMNS)
+    return without_placeholders(read_parquet(spark, f"{out_dir}/incidents").select(*R.INCIDENT_COLUMNS))
