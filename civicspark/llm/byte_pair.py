@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -25,7 +26,7 @@ from civicspark.session import ship_package
 #: Contractions, then letters, numbers and symbols with at most one space before, then white space.
 SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces and token pairs that one worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -69,15 +70,20 @@ class BytePairCodec:
         self.rank = rank
         self.fits = _Remembered(lambda pair: self._stable(*pair))
         self.pieces = _Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
-        self.ending = ahocorasick.Automaton()
-        for i in ids.values():
-            if i in self.halves and self._stable(*self.halves[i], rank[i]) or len(self.bytes_of[i]) == 1:
-                self.ending.add_word(self.bytes_of[i].decode("latin-1"), (i, len(self.bytes_of[i])))
-        self.ending.make_automaton()
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
         self.split = regex.compile(SPLIT).findall
 
+    @cached_property
+    def ending(self) -> ahocorasick.Automaton:
+        """Finds the tokens that end at each byte, the longest first."""
+        found = ahocorasick.Automaton()
+        for i, token in self.bytes_of.items():
+            if i in self.halves and self._stable(*self.halves[i], self.rank[i]) or len(token) == 1:
+                found.add_word(token.decode("latin-1"), (i, len(token)))
+        found.make_automaton()
+        return found
+
     def _stable(self, a: int, b: int, before: float = float("inf")) -> bool:
         """Whether no merge joins the neighbours a and b while they are being built.
 
