@@ -26,7 +26,9 @@ from civicspark.session import ship_package
 #: Contractions, then letters, numbers and symbols with at most one space before, then white space.
 SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces and token pairs that one worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Rows converted at a time, so that a worker holds few texts and ids at once.
+ROWS_AT_ONCE = 250
 
 
 def _byte_letters() -> dict[str, int]:
@@ -68,7 +70,7 @@ class BytePairCodec:
         if any(i not in self.halves and len(self.bytes_of[i]) > 1 for i in ids.values() if i not in self.special.values()):
             raise ValueError("the vocabulary holds tokens that no merge makes")
         self.rank = rank
-        self.fits = _Remembered(lambda pair: self._stable(*pair))
+        self.fits = _Remembered(lambda pair: self._stable(pair >> 32, pair & 0xFFFFFFFF))
         self.pieces = _Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
@@ -111,7 +113,7 @@ class BytePairCodec:
             end += 1
             if end != done:
                 start = end - length
-                if not start or fits[last[start], token]:
+                if not start or fits[last[start] << 32 | token]:
                     last[end], size[end], done = token, length, end
         out, end = [], len(piece)
         while end:
@@ -172,9 +174,11 @@ def _mapped(docs: DataFrame, tokenizer_file: str, source: str, target: str, kind
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition.value)
         for batch in batches:
-            made = pa.array([convert(codec, x.as_py()) for x in batch.column("__from")],
-                            pa.binary() if kind == "binary" else pa.string())
-            yield pa.record_batch([*batch.columns[:-1], made], [*batch.schema.names[:-1], target])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                made = pa.array([convert(codec, x.as_py()) for x in part.column(part.num_columns - 1)],
+                                pa.binary() if kind == "binary" else pa.string())
+                yield pa.record_batch([*part.columns[:-1], made], [*part.schema.names[:-1], target])
 
     rows = docs.select(*[F.col(f"`{c}`") for c in kept if c != target], F.col(f"`{source}`").alias("__from"))
     schema = rows.drop("__from").schema.add(target, kind)
