@@ -1,8 +1,8 @@
 """Quality rules: lengths, symbols, repetition and cross-document line frequency.
 
 Lines are normalised and hashed, and the distinct documents that hold each line
-are counted per host.  Lines above the limit are boilerplate; a document that
-has little else is rejected.
+are counted per host.  Lines above the limit are boilerplate: they can be taken
+out of the texts, and a document that has little else is rejected.
 
 Copies of one document are not boilerplate, however many and however lightly
 edited: only documents with mostly text of their own count against a line.
@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.tables import settled, sized
@@ -47,11 +48,31 @@ def repeated_words(words: np.ndarray, window: int = 3) -> int:
     return int(covered.sum())
 
 
+def worded_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, hash and words of each line that has a word, given where words start and end.
+
+    Lines with equal words are equal whatever their white space and case of A-Z.
+    """
+    line_of = np.searchsorted(np.flatnonzero(data == 10), starts)
+    first = np.flatnonzero(np.diff(line_of, prepend=-1))
+    size = np.diff(first, append=len(starts))
+    place = np.arange(len(starts)) - np.repeat(first, size)
+    words = mix(hash_spans(data, starts, ends, FOLDED_CASE) + place.astype(np.uint64))
+    return line_of[first], np.add.reduceat(words, first).view(np.int64), size
+
+
+def without_lines(text: str, lines: np.ndarray) -> str:
+    """The text without the lines that have one of these hashes."""
+    data = as_bytes(text.encode())
+    numbers, hashes, _ = worded_lines(data, *spans(~SPACE[data]))
+    gone = set(numbers[np.isin(hashes, lines)].tolist())
+    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+
+
 def measure(text: bytes | None) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Counts of a text, and hash and words of each distinct line.
 
-    Lines with equal words are equal whatever their white space and case of A-Z,
-    except for ``n_dup_lines``, which takes lines as they are.
+    ``n_dup_lines`` takes lines as they are, with their white space and case.
     """
     data = as_bytes(text)
     inside = ~SPACE[data]
@@ -63,14 +84,9 @@ def measure(text: bytes | None) -> tuple[list[int], np.ndarray, np.ndarray]:
     if not len(starts):
         none = np.zeros(0, np.int64)
         return counts, none, none
-    line_of = np.searchsorted(np.flatnonzero(data == 10), starts)
-    first = np.flatnonzero(np.diff(line_of, prepend=-1))
-    folded = hash_spans(data, starts, ends, FOLDED_CASE)
-    place = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
-    lines = np.add.reduceat(mix(folded + place.astype(np.uint64)), first)
+    _, lines, size = worded_lines(data, starts, ends)
     lines, which = np.unique(lines, return_inverse=True)
-    size = np.bincount(which, weights=np.diff(first, append=len(words))).astype(np.int64)
-    return counts, lines.view(np.int64), size
+    return counts, lines, np.bincount(which, weights=size).astype(np.int64)
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,33 +101,64 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("row"), batch.column("host"), *columns, lines], ["row", "host", *_COUNTS, "lines"])
 
 
-def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                  max_documents: int = MAX_DOCUMENTS_PER_LINE,
-                  min_remaining: int = MIN_REMAINING_PERCENT) -> DataFrame:
-    """Counts and verdict for each document, one row per distinct input row.
+def _host(host_col: str) -> Column:
+    return F.coalesce(F.col(host_col).cast("string"), F.lit(""))
 
-    Returns the id, the counts, ``base_failed`` (too short or too repetitive),
-    ``boilerplate_words`` (words in lines above the limit of their host) and
-    ``kept``.  Null texts count as empty and fail; documents without a host form
-    one host.  Rows without an id and repeated ids are judged each by their text;
-    rows equal in id, text and host give one row each with the same verdict.
-    """
+
+def _measure_rows(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """Counts and lines of each row, which is known by its id and a hash of text and host."""
     ship_package(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
-                       F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), _host(host_col).alias("host"), F.col(text_col).alias("text"))
     keyed = rows.select(F.struct("id", F.xxhash64("text", "host").alias("of")).alias("row"), "host", "text")
-    measured = settled(keyed.mapInArrow(_measured, (
+    return settled(keyed.mapInArrow(_measured, (
         f"row struct<id:{id_type},of:bigint>, host string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
         + ", lines array<struct<line:bigint,words:bigint>>")))
+
+
+def _boilerplate(measured: DataFrame, max_documents: int) -> DataFrame:
+    """Lines (row, line, words) of each row that are above the limit of their host."""
     lines = measured.select("row", "n_words", F.xxhash64("host").alias("host"), F.inline("lines"))
     counted = lambda found: settled(found.groupBy("host", "line").count().where(F.col("count") > max_documents).select("host", "line"))
     common = settled(lines.join(sized(counted(lines)), ["host", "line"]).distinct())
     own = common.groupBy("row", "n_words").agg(F.sum("words").alias("words")).where(
         100 * (F.col("n_words") - F.col("words")) >= OWN_PERCENT * F.col("n_words")).select("row")
-    boilerplate = counted(common.join(own, "row", "left_semi"))
-    lost = (common.join(sized(boilerplate), ["host", "line"])
-            .groupBy(F.col("row").alias("lost_row")).agg(F.sum("words").alias("lost")))
+    return common.join(sized(counted(common.join(own, "row", "left_semi"))), ["host", "line"]).select("row", "line", "words")
+
+
+def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                       max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
+    """Take the lines above the limit of their host out of each text.
+
+    All rows and other columns stay.  Texts without such lines stay as they are,
+    null and empty ones too; a text of nothing else becomes empty.
+    """
+    lost = (_boilerplate(_measure_rows(docs, id_col, text_col, host_col), max_documents)
+            .groupBy(F.col("row.of").alias("__of")).agg(F.collect_set("line").alias("__lost")))
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, lines: pd.Series) -> pd.Series:
+        return pd.Series([text if gone is None else without_lines(text, gone)
+                          for text, gone in zip(texts, lines, strict=True)], dtype=object)
+
+    keyed = docs.withColumn("__key", F.xxhash64(F.col(text_col), _host(host_col)))
+    return (keyed.join(lost, F.col("__key") == F.col("__of"), "left")
+            .withColumn(text_col, cleaned(F.col(text_col), F.col("__lost"))).select(*[f"`{c}`" for c in docs.columns]))
+
+
+def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                  max_documents: int = MAX_DOCUMENTS_PER_LINE,
+                  min_remaining: int = MIN_REMAINING_PERCENT) -> DataFrame:
+    """Counts and verdict for each document, one row per distinct input row.
+
+    Returns the id, the counts, ``base_failed`` (too short or too repetitive),
+    ``boilerplate_words`` (words in lines above the limit of their host) and
+    ``kept``.  Null texts count as empty and fail; documents without a host form
+    one host.  Rows without an id and repeated ids are judged each by their text;
+    rows equal in id, text and host give one row each with the same verdict.
+    """
+    measured = _measure_rows(docs, id_col, text_col, host_col)
+    lost = _boilerplate(measured, max_documents).groupBy(F.col("row").alias("lost_row")).agg(F.sum("words").alias("lost"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     return (measured.drop("lines", "host").join(lost, F.col("row").eqNullSafe(F.col("lost_row")), "left")

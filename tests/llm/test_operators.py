@@ -106,6 +106,17 @@ def test_boilerplate_documents_go_and_copies_stay(spark):
     docs = rows(spark, [(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
     gone = {r.doc_id for r in quality_rules.quality_rules(docs).where("not kept").collect()}
     assert gone == {60, 61, 62}
+    cleaned = {r.doc_id: r.text for r in quality_rules.remove_boilerplate(docs.withColumn("line", F.lit(1))).collect()}
+    assert cleaned == {i: t.removeprefix(f"{notice}\n") for i, (_, t) in enumerate(texts)}
+
+
+def test_boilerplate_is_removed_whatever_its_case_and_spacing(spark):
+    rng = random.Random(4)
+    texts = [f"{invented(rng, 9)}\n\n  Read  {'MORE' if i % 2 else 'more'} \n{invented(rng, 9)}" for i in range(40)] + ["read more", "", None]
+    docs = rows(spark, [(None if i == 3 else i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = sorted((r.text for r in quality_rules.remove_boilerplate(docs).collect()), key=str)
+    expected = [t if not t else "\n".join(x for x in t.split("\n") if x.lower().split() != ["read", "more"]) for t in texts]
+    assert found == sorted(expected, key=str)
 
 
 def plain_hits(text, items, window=10):
