@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from civicspark.functions.geometry import col, geojson_geometry
 from civicspark.sources.tables import path_exists
 
 
+#: Features in one GeoJSON collection, which one task builds as a single text.
+FEATURES_PER_FILE = 5_000
+
+
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Replace a whole table."""
     df.write.mode("overwrite").parquet(path)
@@ -71,13 +77,15 @@ def feature_json(properties: list[str], geometry: str) -> Column:
 
 
 def write_geojson(df: DataFrame, path: str, properties: list[str], geometry: str,
-                  shards: int = 1) -> str:
+                  shards: int | None = None) -> str:
     """Write a layer as GeoJSON FeatureCollections, one file per shard.
 
     Features are hash-spread over ``shards`` shards; each shard's features
-    are concatenated into a single collection text, so a shard must fit in
-    one task (raise ``shards`` for large layers).
+    are concatenated into a single collection text, which must fit in one
+    task.  By default the number of shards grows with the layer's rows.
     """
+    if shards is None:
+        shards = max(1, math.ceil(df.count() / FEATURES_PER_FILE))
     features = df.select(feature_json(properties, geometry).alias("f"))
     shard = F.pmod(F.xxhash64("f"), F.lit(shards)) if shards > 1 else F.lit(0)
     collections = (features.groupBy(shard.alias("shard"))
