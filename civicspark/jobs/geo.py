@@ -9,6 +9,8 @@ from civicspark.jobs.common import out_path, table
 from civicspark.plans import geo as P
 from civicspark.plans.census import census_tract_values as _census_tract_values
 from civicspark.plans.census import tract_values
+from civicspark.session import run_folder
+from civicspark.sources.files import read_geojson
 from civicspark.sources.sinks import write_geojson, write_snapshot
 from civicspark.sources.tables import read_parquet
 
@@ -32,6 +34,16 @@ def flood_layer(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return layer
 
 
+def published_layer_check(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish both map layers, read the files back and check what they hold."""
+    root = out_dir or run_folder(spark, "published_layers")
+    boundaries, zones = boundary_layer(spark, base_dir, root), flood_layer(spark, base_dir, root)
+    return P.published_layer_check(
+        "boundary_layer", read_geojson(spark, f"{root}/geojson/neighborhoods", "neighborhood_id int"),
+        boundaries.count()).unionByName(P.published_layer_check(
+            "flood_layer", read_geojson(spark, f"{root}/geojson/flood_zones", "fld_ar_id string"), zones.count()))
+
+
 def area_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.area_sizes(table(spark, base_dir, "areas"))
 

@@ -188,6 +188,25 @@ def area_metrics_layer(boundaries: DataFrame, demographics: DataFrame) -> DataFr
                     "housing_cost_burden", "flood_zone_pct", "geometry")
 
 
+def published_layer_check(name: str, published: DataFrame, expected_rows: int) -> DataFrame:
+    """One row on a layer read back: its features, shapes and coordinate bounds.
+
+    It passes when no feature or geometry is missing and all vertices are
+    valid degrees.
+    """
+    shape, points = F.col("geometry"), F.flatten(F.flatten("geometry"))
+    lon, lat = points.getField("x"), points.getField("y")
+    total = lambda count: F.coalesce(F.sum(F.when(shape.isNotNull(), count)), F.lit(0)).cast("bigint")
+    found = published.agg(
+        F.count(F.lit(1)).alias("features"), F.count_if(shape.isNull()).alias("null_geometries"),
+        total(F.size(shape)).alias("polygons"), total(F.size(points)).alias("vertices"),
+        F.min(F.array_min(lon)).alias("min_lon"), F.min(F.array_min(lat)).alias("min_lat"),
+        F.max(F.array_max(lon)).alias("max_lon"), F.max(F.array_max(lat)).alias("max_lat"))
+    valid = (F.col("min_lon") >= -180) & (F.col("max_lon") <= 180) & (F.col("min_lat") >= -90) & (F.col("max_lat") <= 90)
+    passed = (F.col("features") == expected_rows) & (F.col("null_geometries") == 0) & F.coalesce(valid, F.lit(True))
+    return found.select(F.lit(name).alias("layer"), "*", passed.alias("passed"))
+
+
 # Jobs over a folder of landed tables -------------------------------------------------
 
 
