@@ -5,7 +5,7 @@ are counted per host.  Lines above the limit are boilerplate: they can be taken
 out of the texts, and a document that has little else is rejected.
 
 Copies of one document are not boilerplate, however many and however lightly
-edited: only documents with mostly text of their own count against a line.
+edited: a group of near copies counts as one document against a line.
 """
 
 from __future__ import annotations
@@ -18,16 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicspark.llm.near_dedup import near_duplicates
 from civicspark.llm.tables import settled, sized
 from civicspark.llm.text import FOLDED_CASE, SPACE, as_bytes, hash_spans, mix, shingles, spans
 from civicspark.session import ship_package
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is boilerplate if more documents of one host hold it beside their own text.
+#: A line is boilerplate if more documents of one host hold it, near copies counted once.
 MAX_DOCUMENTS_PER_LINE = 30
-#: Words of a document in rarer lines, from which on it has text of its own.
-OWN_PERCENT = 50
 #: A document is depleted if fewer of its words remain without boilerplate.
 MIN_REMAINING_PERCENT = 20
 
@@ -105,25 +104,34 @@ def _host(host_col: str) -> Column:
     return F.coalesce(F.col(host_col).cast("string"), F.lit(""))
 
 
-def _measure_rows(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Counts and lines of each row, which is known by its id and a hash of text and host."""
-    ship_package(docs.sparkSession)
-    id_type = docs.schema[id_col].dataType.simpleString()
+def _keyed(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """Each row's host and text; a row is known by its id and a hash of both."""
     rows = docs.select(F.col(id_col).alias("id"), _host(host_col).alias("host"), F.col(text_col).alias("text"))
-    keyed = rows.select(F.struct("id", F.xxhash64("text", "host").alias("of")).alias("row"), "host", "text")
+    return rows.select(F.struct("id", F.xxhash64("text", "host").alias("of")).alias("row"), "host", "text")
+
+
+def _measure_rows(keyed: DataFrame) -> DataFrame:
+    """Counts and lines of each row."""
+    ship_package(keyed.sparkSession)
     return settled(keyed.mapInArrow(_measured, (
-        f"row struct<id:{id_type},of:bigint>, host string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
+        f"row {keyed.schema['row'].dataType.simpleString()}, host string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
         + ", lines array<struct<line:bigint,words:bigint>>")))
 
 
-def _boilerplate(measured: DataFrame, max_documents: int) -> DataFrame:
-    """Lines (row, line, words) of each row that are above the limit of their host."""
-    lines = measured.select("row", "n_words", F.xxhash64("host").alias("host"), F.inline("lines"))
+def _boilerplate(keyed: DataFrame, measured: DataFrame, max_documents: int) -> DataFrame:
+    """Lines (row, line, words) of each row that are above the limit of their host.
+
+    Only rows with a line that enough rows hold are searched for near copies.
+    """
+    lines = measured.select("row", F.xxhash64("host").alias("host"), F.inline("lines"))
     counted = lambda found: settled(found.groupBy("host", "line").count().where(F.col("count") > max_documents).select("host", "line"))
     common = settled(lines.join(sized(counted(lines)), ["host", "line"]).distinct())
-    own = common.groupBy("row", "n_words").agg(F.sum("words").alias("words")).where(
-        100 * (F.col("n_words") - F.col("words")) >= OWN_PERCENT * F.col("n_words")).select("row")
-    return common.join(sized(counted(common.join(own, "row", "left_semi"))), ["host", "line"]).select("row", "line", "words")
+    if common.isEmpty():
+        return common.select("row", "line", "words")
+    holders = sized(settled(common.select("row").distinct()))
+    groups = near_duplicates(keyed.join(holders, "row", "left_semi"), id_col="row").select("row", "component_id").distinct()
+    held = common.join(groups, "row").select("host", "line", "component_id").distinct()
+    return common.join(sized(counted(held)), ["host", "line"]).select("row", "line", "words")
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -133,7 +141,8 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     All rows and other columns stay.  Texts without such lines stay as they are,
     null and empty ones too; a text of nothing else becomes empty.
     """
-    lost = (_boilerplate(_measure_rows(docs, id_col, text_col, host_col), max_documents)
+    rows = _keyed(docs, id_col, text_col, host_col)
+    lost = (_boilerplate(rows, _measure_rows(rows), max_documents)
             .groupBy(F.col("row.of").alias("__of")).agg(F.collect_set("line").alias("__lost")))
 
     @F.pandas_udf("string")
@@ -157,8 +166,9 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     one host.  Rows without an id and repeated ids are judged each by their text;
     rows equal in id, text and host give one row each with the same verdict.
     """
-    measured = _measure_rows(docs, id_col, text_col, host_col)
-    lost = _boilerplate(measured, max_documents).groupBy(F.col("row").alias("lost_row")).agg(F.sum("words").alias("lost"))
+    rows = _keyed(docs, id_col, text_col, host_col)
+    measured = _measure_rows(rows)
+    lost = _boilerplate(rows, measured, max_documents).groupBy(F.col("row").alias("lost_row")).agg(F.sum("words").alias("lost"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     return (measured.drop("lines", "host").join(lost, F.col("row").eqNullSafe(F.col("lost_row")), "left")

@@ -110,6 +110,17 @@ def test_boilerplate_documents_go_and_copies_stay(spark):
     assert cleaned == {i: t.removeprefix(f"{notice}\n") for i, (_, t) in enumerate(texts)}
 
 
+@pytest.mark.parametrize("notice_words", [60, 150])
+def test_a_notice_longer_than_the_pages_own_text_is_boilerplate(spark, notice_words):
+    rng = random.Random(7)
+    notice = invented(rng, notice_words)
+    texts = [f"{notice}\n{invented(rng, 50)}" for _ in range(40)] + [f"{notice}\nEnd {i}" for i in range(3)]
+    docs = rows(spark, [(i, t, "hub") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = quality_rules.quality_rules(docs).collect()
+    assert {r.boilerplate_words for r in found} == {notice_words}
+    assert {r.doc_id for r in found if not r.kept} == {40, 41, 42}
+
+
 def test_boilerplate_is_removed_whatever_its_case_and_spacing(spark):
     rng = random.Random(4)
     texts = [f"{invented(rng, 9)}\n\n  Read  {'MORE' if i % 2 else 'more'} \n{invented(rng, 9)}" for i in range(40)] + ["read more", "", None]
