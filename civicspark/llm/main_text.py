@@ -25,9 +25,15 @@ from civicspark.session import ship_package
 #: Pages with a marked article to learn weights from.
 TRAIN_PAGES = 5_000
 MAIN, OUTSIDE, PLAIN, ASIDE, LINK = "main", "outside", "plain", "aside", "link"
+#: Followed by the word in an element's name that hints at something other than the article.
+HINT = "hint "
 #: Bounds of the learned weights, which also hold before anything is learned:
 #: words of a place (per word) and tags.
 WORD_BOUNDS = {MAIN: (1.0, 4.0), PLAIN: (1.0, 1.0), LINK: (-0.5, 0.5), OUTSIDE: (-4.0, -1.0), ASIDE: (-0.1, -0.01)}
+#: A hint counts for or against main text, as learned; before that a little against.
+HINT_BOUNDS, HINT_WEIGHT = (-0.1, 1.0), -0.055
+#: An element that holds this percentage of the words around it is layout, whatever its name hints at.
+LAYOUT_PERCENT = 80
 TAG_BOUNDS = (-3.0, -0.05)
 #: What stands aside within an article must not cut it, so it costs little; it is left out of the text.
 ASIDE_TAG = "tag:aside-part"
@@ -48,7 +54,7 @@ _BLOCKS = _HOLDERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd",
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Words in an element's class, id or role that mark it as something other than the article.
 _HINTS = re.compile(
-    r"(?:^|[\s_\-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|notice|alert"
+    r"(?:^|[\s_\-])(ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|notice|alert"
     r"|menu|nav|navbar|navigation|breadcrumbs?|sidebar|side|complementary|widgets?|related|recommended|share|sharing|social|comments?"
     r"|replies|respond|disqus|discussion|newsletter|subscribe|subscription|signup|login|footer|masthead|contentinfo|modal|popup"
     r"|overlay|toolbar|pagination|pager|hidden|search|copyright|legal|disclaimer|tags)(?=$|[\s_\-\d])", re.I)
@@ -63,52 +69,125 @@ class Token(NamedTuple):
     breaks: bool
     #: Whether it lies in the page's marked article, outside all asides.
     inside: bool
+    #: The hint of the nearest element around it that has one, as a kind of word.
+    hint: str | None = None
 
 
-def tokens(page: str) -> Iterator[Token]:
-    """Texts and tags in page order; tolerates unclosed, stray and cut-off tags."""
-    marked = bool(re.search(r"<(?:article|main)\b", page, re.I))
-    open_elements: list[tuple[str, str | None]] = []
-    links, at = 0, 0
+class _Element:
+    """An open element and the words outside links and asides that it holds."""
+
+    def __init__(self, name: str, place: str | None, around: _Element | None):
+        self.name, self.place, self.around, self.words, self.marked = name, place, around, 0, 0
+        #: The nearest element around that marks the article, or the page.
+        self.frame = around if around is None or around.around is None or around.place == MAIN else around.frame
+        #: Where its words lie, the nearest element around with a hint, and that hint as a kind of word.
+        self.inner, self.hinted, self.hint = None, None, None
+
+    def count(self) -> None:
+        """Pass its words on to the element around, after all elements within have done so."""
+        if self.place == MAIN:
+            self.marked = self.words
+        if self.around and self.place != ASIDE:
+            self.around.words += self.words
+            self.around.marked += self.marked
+
+    def settle(self, page: _Element) -> None:
+        """Find where its words lie, after the elements around it."""
+        around, place = self.around, self.place
+        self.inner, self.hinted, self.hint = around.inner, around.hinted, around.hint
+        if place == ASIDE:
+            self.inner = ASIDE
+        elif place == MAIN:
+            # Of several articles, those in a hinted part with few of the marked words are teasers.
+            if self.inner is None or self.inner.startswith(HINT) and 2 * self.hinted.marked >= page.marked:
+                self.inner = MAIN
+        elif place:
+            self.hinted, self.hint = self, f"word:{place}"
+            layout = 100 * self.words >= LAYOUT_PERCENT * self.frame.words and (
+                self.frame.place == MAIN or self.marked or not self.frame.marked)
+            if self.inner != ASIDE and not layout:
+                self.inner = place
+
+
+def _hint(rest: str) -> str | None:
+    for value in _NAMED.findall(rest):
+        if found := _HINTS.search(value.strip("\"'")):
+            return HINT + found[1].lower()
+    return None
+
+
+def _parsed(page: str) -> tuple[list[tuple[str | None, str, _Element, bool]], list[_Element]]:
+    """Tags (name) and texts (no name) with the element they lie in and whether in a link; and all elements."""
+    top = _Element("", None, None)
+    parts, elements, stack, link, at = [], [top], [top], False, 0
     while match := _TOKEN.match(page, at):
         at, name = match.end(), match["name"]
         if name is None:
             if match[0][0] != "<" or match[0] == "<":
-                places = [place for _, place in open_elements if place]
-                place = ASIDE if ASIDE in places else MAIN if MAIN in places else OUTSIDE if marked else PLAIN
-                kind = LINK if links and place == PLAIN else place
-                yield Token(f"word:{kind}", match[0], False, place == MAIN)
+                parts.append((None, match[0], stack[-1], link))
+                if not link:
+                    stack[-1].words += len(match[0].split())
             continue
-        name, closing = name.lower(), bool(match["end"])
-        aside = any(place == ASIDE for _, place in open_elements)
+        name, closing, before = name.lower(), bool(match["end"]), stack[-1]
         if name in _RAW and not closing:
             end = _RAW_END[name].search(page, at)
             at = end.end() if end else len(page)
         elif name == "a":
-            links = 0 if closing else 1
+            link = not closing
         elif name in _HOLDERS and not closing:
             if not match["rest"].endswith("/>"):
                 place = ASIDE if name in _ASIDE else MAIN if name in _MAIN else None
-                if name == "header" and not any(p == MAIN for _, p in open_elements):
-                    place = ASIDE
-                if place is None and name != "body" and any(_HINTS.search(x.strip("\"'")) for x in _NAMED.findall(match["rest"])):
+                if name == "header" and not any(x.place == MAIN for x in stack):
                     place = ASIDE
-                open_elements.append((name, place))
+                if place is None and name != "body":
+                    place = _hint(match["rest"])
+                stack.append(_Element(name, place, before))
+                elements.append(stack[-1])
         elif name in _HOLDERS:
-            for i in range(len(open_elements) - 1, -1, -1):
-                if open_elements[i][0] == name:
-                    del open_elements[i:]
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].name == name:
+                    del stack[i:]
                     break
-        aside = aside or any(place == ASIDE for _, place in open_elements)
-        yield Token(ASIDE_TAG if aside else f"tag:{name}", "", name in _BLOCKS, any(p == MAIN for _, p in open_elements))
+        # A tag belongs to the element that it opens or closes.
+        parts.append((name, "", before if closing else stack[-1], link))
+    return parts, elements
+
+
+def tokens(page: str) -> Iterator[Token]:
+    """Texts and tags in page order; tolerates unclosed, stray and cut-off tags."""
+    parts, elements = _parsed(page)
+    for element in reversed(elements):
+        element.count()
+    for element in elements[1:]:
+        element.settle(elements[0])
+    trusted = bool(re.search(r"<(?:article|main)\b", page, re.I))
+    for name, text, element, link in parts:
+        inner, inside = element.inner, element.inner == MAIN
+        if name is None:
+            place = inner or (OUTSIDE if trusted else PLAIN)
+            # A hinted part of a page with a marked article, or within the article, stands aside.
+            if place.startswith(HINT) and trusted:
+                place = ASIDE
+            yield Token(f"word:{LINK if link and place == PLAIN else place}", text, False, inside, element.hint)
+            continue
+        aside = inner is not None and inner != MAIN
+        yield Token(ASIDE_TAG if aside else f"tag:{name}", "", name in _BLOCKS, inside)
         if name == "br":
             yield Token("tag:br", " ", False, False)
 
 
+def _bounds(kind: str) -> tuple[float, float]:
+    if kind.startswith("tag:"):
+        return TAG_BOUNDS
+    return HINT_BOUNDS if kind[5:].startswith(HINT) else WORD_BOUNDS[kind[5:]]
+
+
 def _weight(kind: str, weights: dict[str, float]) -> float:
     if kind.startswith("tag:"):
         return -0.05 if kind == ASIDE_TAG else weights.get(kind, -0.1)
-    low, high = WORD_BOUNDS[kind[5:]]
+    if kind[5:].startswith(HINT):
+        return weights.get(kind, HINT_WEIGHT)
+    low, high = _bounds(kind)
     return weights.get(kind, (low + high) / 2)
 
 
@@ -139,7 +218,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.column(0).to_pylist():
             for token in tokens(page):
                 words = 1 if token.kind.startswith("tag:") else len(token.text.split())
-                counts.setdefault(token.kind, [0, 0])[token.inside] += words
+                for kind in {token.kind, token.hint or token.kind}:
+                    counts.setdefault(kind, [0, 0])[token.inside] += words
     yield pa.record_batch([pa.array(list(counts), pa.string()), *(pa.array([c[i] for c in counts.values()], pa.int64()) for i in (0, 1))],
                           ["kind", "outside", "inside"])
 
@@ -157,9 +237,10 @@ def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
     counts = (sample.select(html_col).mapInArrow(_counted, "kind string, outside bigint, inside bigint")
               .groupBy("kind").agg(F.sum("outside").alias("outside"), F.sum("inside").alias("inside"))
               .orderBy((F.col("inside") + F.col("outside")).desc(), "kind").limit(1000).toPandas())
-    ratio = (counts["inside"].sum() + 1) / (counts["outside"].sum() + 1)
+    once = counts[~counts["kind"].str.startswith(f"word:{HINT}")]
+    ratio = (once["inside"].sum() + 1) / (once["outside"].sum() + 1)
     odds = np.log((counts["inside"] + 0.5) / (counts["outside"] + 0.5) / ratio)
-    return {kind: float(np.clip(w, *(WORD_BOUNDS[kind[5:]] if kind.startswith("word:") else TAG_BOUNDS)))
+    return {kind: float(np.clip(w, *_bounds(kind)))
             for kind, w in zip(counts["kind"], odds, strict=True)}
 
 

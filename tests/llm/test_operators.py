@@ -230,6 +230,21 @@ def test_main_text_of_a_page(marks):
     assert main_text.extract(PAGE % marks, {}) == "Big news\nFirst & linked part one. More\nUnclosed bold\nLast."
 
 
+@pytest.mark.parametrize("name", ["site-content has-sidebar", "page no-sidebar"])
+@pytest.mark.parametrize("marks", [("<article>", "</article>"), ("<div>", "</div>"), ("<article><div class='post share'>", "</div></article>")])
+def test_a_layout_element_may_be_named_like_an_aside(name, marks):
+    text = "Some words of the story are here. " * 9
+    page = f"<body><div class='{name}'>{marks[0]}<p>{text}</p>{marks[1]}<div class='sidebar'>Other things</div></div></body>"
+    assert main_text.extract(page, {}) == text.strip()
+
+
+def test_hints_are_learned_for_or_against_main_text(spark):
+    page = "<div class='promo'><article><p>%s</p></article></div><div class='sidebar'>%s</div><p>%s</p>"
+    pages = rows(spark, [(i, page % ("story " * 40, "other " * 20, "rest " * 20)) for i in range(5)], "page_id long, html string")
+    weights = main_text.learn_weights(pages)
+    assert weights["word:hint promo"] > 0 > weights["word:hint sidebar"]
+
+
 def test_main_text_of_odd_pages(spark):
     pages = rows(spark, [(1, None), (2, ""), (3, "<p"), (4, "just text"), (5, "<p>" * 5000 + "deep"), (6, "<article><p>a<p>b")], "page_id long, html string")
     weights = main_text.learn_weights(pages)
