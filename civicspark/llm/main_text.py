@@ -34,6 +34,8 @@ WORD_BOUNDS = {MAIN: (1.0, 4.0), PLAIN: (1.0, 1.0), LINK: (-0.5, 0.5), OUTSIDE:
 HINT_BOUNDS, HINT_WEIGHT = (-0.1, 1.0), -0.055
 #: An element that holds this percentage of the words around it is layout, whatever its name hints at.
 LAYOUT_PERCENT = 80
+#: Marked articles with a smaller percentage of the words outside asides are not the main text alone.
+MARKED_PERCENT = 25
 TAG_BOUNDS = (-3.0, -0.05)
 #: What stands aside within an article must not cut it, so it costs little; it is left out of the text.
 ASIDE_TAG = "tag:aside-part"
@@ -43,6 +45,8 @@ _TOKEN = re.compile(
     r"""|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.S)
 #: Elements whose content is not markup or not shown.
 _RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "canvas", "object", "select", "math"}
+#: Elements that a slash at the end of their tag closes.
+_FOREIGN = {"svg", "math"}
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I) for name in _RAW}
 #: Elements that never hold main text.
 _ASIDE = {"nav", "footer", "aside", "form", "head", "button", "dialog", "menu"}
@@ -130,8 +134,9 @@ def _parsed(page: str) -> tuple[list[tuple[str | None, str, _Element, bool]], li
             continue
         name, closing, before = name.lower(), bool(match["end"]), stack[-1]
         if name in _RAW and not closing:
-            end = _RAW_END[name].search(page, at)
-            at = end.end() if end else len(page)
+            if name not in _FOREIGN or not match["rest"].endswith("/>"):
+                end = _RAW_END[name].search(page, at)
+                at = end.end() if end else len(page)
         elif name == "a":
             link = not closing
         elif name in _HOLDERS and not closing:
@@ -154,13 +159,23 @@ def _parsed(page: str) -> tuple[list[tuple[str | None, str, _Element, bool]], li
 
 
 def tokens(page: str) -> Iterator[Token]:
-    """Texts and tags in page order; tolerates unclosed, stray and cut-off tags."""
+    """Texts and tags in page order; tolerates unclosed, stray and cut-off tags.
+
+    If the marked articles hold few of the page's words, as teasers do, the text
+    around them counts as on a page without marks.
+    """
     parts, elements = _parsed(page)
     for element in reversed(elements):
         element.count()
     for element in elements[1:]:
         element.settle(elements[0])
-    trusted = bool(re.search(r"<(?:article|main)\b", page, re.I))
+    marked = plain = 0
+    for name, text, element, link in parts:
+        if name is None and not link:
+            words = len(text.split())
+            marked += words * (element.inner == MAIN)
+            plain += words * (element.inner is None)
+    trusted = marked > 0 and 100 * marked >= MARKED_PERCENT * (marked + plain)
     for name, text, element, link in parts:
         inner, inside = element.inner, element.inner == MAIN
         if name is None:

@@ -245,6 +245,17 @@ def test_hints_are_learned_for_or_against_main_text(spark):
     assert weights["word:hint promo"] > 0 > weights["word:hint sidebar"]
 
 
+@pytest.mark.parametrize("extra", ["<!-- <article> -->", "<script>x = '<article></article>'</script>", "<article class='card'>Read this too</article>"])
+def test_marks_that_do_not_hold_the_text_leave_it_whole(extra):
+    text = "Some words of the story are here. " * 9
+    assert text.strip() in main_text.extract(f"<body>{extra}<div><p>{text}</p></div></body>", {})
+
+
+@pytest.mark.parametrize("name", ["svg", "math"])
+def test_text_after_a_self_closed_drawing_stays(name):
+    assert main_text.extract(f"<article><p>Before <{name}/>after</p><{name}><g>no</g></{name}><p>Last</p></article>", {}) == "Before after\nLast"
+
+
 def test_main_text_of_odd_pages(spark):
     pages = rows(spark, [(1, None), (2, ""), (3, "<p"), (4, "just text"), (5, "<p>" * 5000 + "deep"), (6, "<article><p>a<p>b")], "page_id long, html string")
     weights = main_text.learn_weights(pages)
