@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 from civicspark.llm import byte_pair, decontamination, jobs, near_dedup, quality_rules, toxicity
 from civicspark.session import run_folder
 
+#: Tells rows apart within a stage, as ids can be null or repeated.
+KEY = "__row_key"
 
-def _passing(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among the verdicts' ``passing_id``; null ids pass with null."""
-    ids = verdicts.distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["passing_id"]), "left_semi")
+
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of its own for each row, written out so that it stays the same."""
+    path = f"{run_folder(spark, 'corpus_keys')}/documents"
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _passing(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with these keys, without their key."""
+    return keyed.join(keys, KEY, "left_semi").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,20 +36,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _passing(docs, quality_rules.quality_rules(docs).where("kept").select(F.col("doc_id").alias("passing_id")))
+    keyed = _with_keys(spark, docs)
+    return _passing(keyed, quality_rules.quality_rules(keyed, id_col=KEY).where("kept").select(KEY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    found = near_dedup.near_duplicates(docs, shingle_words=5, percent=80)
-    return _passing(docs, found.where("kept").select(F.col("doc_id").alias("passing_id")))
+    """One document of each group of near copies: that with the smallest id, or any if none has an id."""
+    keyed = _with_keys(spark, docs)
+    ordered = keyed.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY).alias("place"), "text")
+    found = near_dedup.near_duplicates(ordered, id_col="place", shingle_words=5, percent=80)
+    return _passing(keyed, found.where("kept").select(f"place.{KEY}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    found = decontamination.benchmark_hits(docs, benchmark)
-    return _passing(docs, found.where("not contaminated").select(F.col("doc_id").alias("passing_id")))
+    keyed = _with_keys(spark, docs)
+    found = decontamination.benchmark_hits(keyed, benchmark, id_col=KEY)
+    return _passing(keyed, found.where("not contaminated").select(KEY))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
