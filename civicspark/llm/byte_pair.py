@@ -121,10 +121,10 @@ class BytePairCodec:
             end -= size[end]
         return out[::-1]
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
+    def encode(self, text: str, special: bool = True) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers; without ``special``, all is ordinary text."""
         ids = self.pieces.__getitem__
-        if self.marks is None or not self.marks.search(text):
+        if not special or self.marks is None or not self.marks.search(text):
             return b"".join(map(ids, self.split(text)))
         return b"".join(self.special[part].to_bytes(4, "little") if part in self.special
                         else b"".join(map(ids, self.split(part))) for part in self.marks.split(text))
@@ -150,14 +150,16 @@ def _shared(spark, tokenizer_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids",
+                     special: bool = True) -> DataFrame:
     """Add the token ids of each text as little-endian unsigned 32-bit integers.
 
     Null and empty texts have no tokens.  A special token's string in a text gives
-    that token.  All rows and other columns stay; a column of the new name is replaced.
+    that token, or without ``special`` the ids of its letters, so that a separator
+    put between documents stands nowhere else.  All rows and other columns stay; a column of the new name is replaced.
     """
     return _mapped(docs, tokenizer_file, text_col, ids_col, "binary",
-                   lambda codec, text: codec.encode(text or ""))
+                   lambda codec, text: codec.encode(text or "", special))
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:

@@ -181,6 +181,15 @@ def test_byte_pairs_equal_the_tokenizers_library(spark, odd_texts):
         assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
 
 
+def test_special_strings_can_be_ordinary_text(spark):
+    text = "He wrote <|endoftext|> in his post."
+    docs = rows(spark, [(text,)], "text string")
+    encoded = byte_pair.encode_documents(docs, TOKENIZER, special=False)
+    ids = bytes(encoded.first().token_ids)
+    assert 50256 not in [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)]
+    assert byte_pair.decode_documents(encoded, TOKENIZER).first().decoded == text
+
+
 def test_toxicity_learns_pairs_that_no_sum_of_weights_can(spark):
     import numpy as np
     rng = np.random.default_rng(1)
