@@ -10,13 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.llm import byte_pair, language_id, toxicity
+from civicspark.llm import byte_pair, language_id, toxicity, transducer
 from civicspark.llm.archive import read_archive, record_index, write_archive
 from civicspark.llm.decontamination import benchmark_hits
 from civicspark.llm.main_text import extract_main_text, learn_weights
 from civicspark.llm.near_dedup import near_duplicates
 from civicspark.llm.quality_rules import quality_rules
 from civicspark.llm.sharding import shard_documents
+from civicspark.llm.vector_codes import vector_codes
 from civicspark.session import run_folder
 
 
@@ -49,6 +50,17 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_pair.round_trip(_table(spark, data_dir, "documents"), tokenizer_path())
 
 
+def document_rank_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids by a rank file, and of the text they decode to."""
+    ranks = transducer.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return transducer.round_trip(_table(spark, data_dir, "documents"), ranks)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every embedding: one of 64 codebook entries for each of 16 parts."""
+    return vector_codes(_table(spark, data_dir, "embeddings"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.FactorizationMachine:
     """The toxicity model learned from the labels outside the held-out quarter."""
     return toxicity.train(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~held_out()))
