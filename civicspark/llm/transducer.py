@@ -11,12 +11,13 @@ from __future__ import annotations
 import base64
 import codecs
 import struct
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ from civicspark.session import ship_package
 #: The split pattern published with the rank files: each match is encoded on its own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States, token pairs and pieces that a worker remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 #: Longer pieces are encoded but not remembered.
 LONGEST_REMEMBERED = 64
 #: Token ids that are decoded at a time.
 IDS_AT_ONCE = 1 << 16
+#: Rows converted at a time, so that a worker holds few texts and ids at once.
+ROWS_AT_ONCE = 250
 _NO_MERGE = 1 << 62
 
 
@@ -82,15 +85,16 @@ class ByteTransducer:
         self._forget()
 
     @cached_property
-    def trie(self) -> tuple[dict[int, int], dict[int, int], set[int]]:
-        """Node after a node and byte (``node << 8 | byte``), the token that ends at a node, and nodes that go on."""
+    def trie(self) -> dict[int, tuple[int, int | None, bool]]:
+        """By node and byte (``node << 8 | byte``): the next node, the token that ends there, and whether longer ones go on."""
         children, token_at = {}, {}
         for token, rank in self.ranks.items():
             node = 0
             for byte in token:
                 node = children.setdefault(node << 8 | byte, len(children) + 1)
             token_at[node] = rank
-        return children, token_at, {step >> 8 for step in children}
+        inner = {step >> 8 for step in children}
+        return {step: (node, token_at.get(node), node in inner) for step, node in children.items()}
 
     def _merges(self, token: int) -> tuple[list[int], list[bytes], list[bytes], bool]:
         """How the bytes of a token merge, always the adjacent pair of lowest rank first.
@@ -144,24 +148,26 @@ class ByteTransducer:
 
     def _arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after a byte, and the tokens that are certain by then."""
-        children, token_at, inner = self.trie
+        trie, may_follow = self.trie.get, self.may_follow
         before, hypotheses = self.states[state]
         grown, ended = [], None
         for node, tokens in hypotheses:
-            node = children.get(node << 8 | byte)
-            if node is None:
+            step = trie(node << 8 | byte)
+            if step is None:
                 continue
-            if node in inner:
+            node, token, goes_on = step
+            if goes_on:
                 grown.append((node, tokens))
-            token = token_at.get(node)
-            if ended is None and token is not None and self.may_follow[tokens[-1] if tokens else before, token]:
+            if ended is None and token is not None and may_follow[tokens[-1] if tokens else before, token]:
                 ended = (0, (*tokens, token))
         grown.append(ended)
         certain = ()
-        if grown[0][1]:
+        if len(grown) == 1:
+            certain, grown = ended[1], [(0, ())]
+        elif grown[0][1]:
             certain = commonprefix([tokens for _, tokens in grown])
-            if certain:
-                before, grown = certain[-1], [(node, tokens[len(certain):]) for node, tokens in grown]
+            grown = [(node, tokens[len(certain):]) for node, tokens in grown] if certain else grown
+        before = certain[-1] if certain else before
         key = before, tuple(grown)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
@@ -206,27 +212,34 @@ class ByteTransducer:
         return "".join(self.decode_stream(ids[i:i + step] for i in range(0, len(ids), step)))
 
 
-_built: dict[int, ByteTransducer] = {}
-
-
-def _worker_copy(shared) -> ByteTransducer:
-    """One transducer a worker process and rank table, so that its arcs serve all tasks."""
-    if shared.id not in _built:
-        _built[shared.id] = ByteTransducer(shared.value)
-    return _built[shared.id]
+_built: dict[str, ByteTransducer] = {}
 
 
-class _Shared:
-    """A rank table (about a megabyte) that is sent to each executor once."""
+def _converted(docs: DataFrame, ranks: dict[bytes, int], source: str, target: str, kind: str,
+               convert: Callable[[ByteTransducer, object], object]) -> DataFrame:
+    """Add or replace a column with the conversion of another; all rows and other columns stay.
 
-    def __init__(self, spark, ranks: dict[bytes, int]):
-        ship_package(spark)
-        self.table = spark.sparkContext.broadcast(ranks)
-        self.id = hash(frozenset(ranks.items()))
-
-    @property
-    def value(self) -> dict[bytes, int]:
-        return self.table.value
+    The rank table (about a megabyte) is sent to each executor once, and a worker
+    process keeps what it has compiled for later tasks.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared, key = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
+    others = [c for c in docs.columns if c.lower() != target.lower()]
+    rows = docs.select(*[F.col(f"`{c}`") for c in others], F.col(f"`{source}`").alias("__from"))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if key not in _built:
+            _built.clear()
+            _built[key] = ByteTransducer(shared.value)
+        machine, into = _built[key], pa.binary() if kind == "binary" else pa.string()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                *kept, values = batch.slice(start, ROWS_AT_ONCE).columns
+                made = pa.array([convert(machine, x.as_py()) for x in values], into)
+                yield pa.record_batch([*kept, made], [*others, target])
+
+    return rows.mapInArrow(mapped, rows.drop("__from").schema.add(target, kind))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -235,28 +248,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     Null and empty texts have no tokens.  Strings that name special tokens are
     ordinary text.  All rows and other columns stay; a column of the new name is replaced.
     """
-    shared = _Shared(docs.sparkSession, ranks)
-
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _worker_copy(shared).encode
-        for texts in batches:
-            yield pd.Series([encode(text or "") for text in texts], dtype=object)
-
-    return docs.withColumn(ids_col, encoded(F.col(f"`{text_col}`")))
+    return _converted(docs, ranks, text_col, ids_col, "binary", lambda machine, text: machine.encode(text or ""))
 
 
 def decode_texts(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """Add the text of each row's token ids; null ids give an empty text."""
-    shared = _Shared(docs.sparkSession, ranks)
-
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode = _worker_copy(shared).decode
-        for ids in batches:
-            yield pd.Series([decode(x or b"") for x in ids], dtype=object)
-
-    return docs.withColumn(text_col, decoded(F.col(f"`{ids_col}`")))
+    return _converted(docs, ranks, ids_col, text_col, "string", lambda machine, ids: machine.decode(ids or b""))
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
