@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.jobs.common import out_path, table
+from civicspark.plans import land_files as L
 from civicspark.plans import parcels as P
 from civicspark.session import utc_now_iso
 from civicspark.sources.sinks import write_snapshot, write_snapshot_counted
@@ -60,3 +61,20 @@ def parcel_shape_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parcel_vacancy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.vacancy_counts(table(spark, base_dir, "land_records"))
+
+
+def parcel_record_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the landed assessor files into a table of land records and one of parcel shapes.
+
+    Both snapshots are replaced, and beside them a report of every landed file with the
+    reason if it can't be read.  Returns the rows of both tables together.
+    """
+    files = table(spark, base_dir, "land_record_files")
+    target = out_path(spark, out_dir, "land_files")
+    write_snapshot(L.file_report(files), f"{target}/report")
+    report = read_parquet(spark, f"{target}/report")
+    write_snapshot(L.land_records(files, report), f"{target}/land_records")
+    write_snapshot(L.parcel_shapes(files, report), f"{target}/parcel_shapes")
+    both = read_parquet(spark, f"{target}/land_records").unionByName(
+        read_parquet(spark, f"{target}/parcel_shapes"), allowMissingColumns=True)
+    return both.select("file_id", "record_no", "handle", "siteaddr", "nbrhd", "ward", "asmtland", "asmttotal", "vacantland", "shape")
