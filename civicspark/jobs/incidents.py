@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civicspark.jobs.common import out_path, table
 from civicspark.plans import geo as G
 from civicspark.plans import incidents as P
+from civicspark.plans import location
 from civicspark.sources.sinks import write_partitioned, write_snapshot
 from civicspark.sources.tables import read_parquet
 
@@ -104,3 +105,8 @@ def daily_incident_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = P.valid_flags(table(spark, base_dir, "incidents"))
     days = P.daily_incidents(P.standardize(valid, table(spark, base_dir, "rule_codes")))
     return days.join(daily_weather(table(spark, base_dir, "weather_obs")), "date", "left")
+
+
+def incident_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every incident with the neighborhood it names and the one its coordinates lie in."""
+    return location.incident_locations(*(table(spark, base_dir, name) for name in ("incidents", "rule_codes", "areas")))
