@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.llm.tables import settled
+from civicspark.llm.tables import releasing, settled
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -21,6 +21,7 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(least.select("u", F.least("u", "m").alias("m")), "u")
 
 
+@releasing
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the edges (u, v) with the smallest node it reaches.
 

@@ -6,7 +6,8 @@ keys for ``2 * n`` half keys' worth of hashing.  Documents that share a key are
 candidates; every link is confirmed on the full shingle sets.
 
 1. Equal shingle sets collapse into one node, whatever their number.
-2. Nodes that share a key are tied to the smallest node of that key, never to
+2. Half keys that no other node holds are left out before halves are combined.
+   Nodes that share a key are tied to the smallest node of that key, never to
    each other, and the ties' components are families that hold all candidates.
 3. Families are compared in blocks of bounded size.  Within a block, a parity
    sketch rules pairs out without error, pairs already joined are skipped, and
@@ -27,13 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.components import connected_components
-from civicspark.llm.tables import settled
+from civicspark.llm.tables import releasing, settled
 from civicspark.llm.text import mix, shingle_set
 from civicspark.session import ship_package
 
-HASHES_PER_HALF = 2
+HASHES_PER_HALF = 3
 #: Chance that a pair right at the threshold shares no key.
-MISSED = 0.001
+MISSED = 1e-5
 #: Documents and shingles that one block of a family may hold.
 BLOCK_ROWS, BLOCK_SHINGLES = 512, 2_000_000
 _SKETCH_BITS = 2048
@@ -129,19 +130,34 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield linked(rows)
 
 
+def _shared_halves(codes: DataFrame) -> DataFrame:
+    """The half keys of each code that others hold too; a code without such keys on both sides has no candidates."""
+    halves = codes.select("code", F.explode("left").alias("half"), F.lit(True).alias("is_left")).unionByName(
+        codes.select("code", F.explode("right").alias("half"), F.lit(False).alias("is_left")))
+    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    side = lambda is_left: F.collect_list(F.when(F.col("is_left") == is_left, F.col("half")))
+    return halves.join(shared, "half").groupBy("code").agg(side(True).alias("left"), side(False).alias("right"))
+
+
 def _families(nodes: DataFrame) -> DataFrame:
-    """Nodes that share keys, directly or through others, with the family's block count."""
-    keys = (nodes.select("node", "right", F.explode("left").alias("a"))
-            .select("node", "a", F.explode("right").alias("b"))
-            .select("node", F.xxhash64("a", "b").alias("key")))
-    first = keys.groupBy("key").agg(F.min("node").alias("v"), F.count("*").alias("n")).where("n > 1")
-    ties = keys.join(first, "key").select(F.col("node").alias("u"), "v").where("u <> v")
-    members = connected_components(ties).join(nodes.select("node", "id", "n_shingles"), "node")
+    """Nodes that share keys, directly or through others, with the family's block count.
+
+    Nodes go by a 64-bit code here; should two have one code, their families merge.
+    """
+    coded = nodes.withColumn("code", F.xxhash64("node"))
+    keys = settled(_shared_halves(coded).select("code", "right", F.explode("left").alias("a"))
+                   .select("code", "a", F.explode("right").alias("b"))
+                   .select("code", F.xxhash64("a", "b").alias("key")))
+    first = keys.groupBy("key").agg(F.min("code").alias("v"), F.count("*").alias("n")).where("n > 1")
+    ties = keys.join(first, "key").select(F.col("code").alias("u"), "v").where("u <> v").distinct()
+    members = connected_components(ties).join(coded.select(F.col("code").alias("node"), F.col("node").alias("of"), "id", "n_shingles"), "node")
+    members = members.drop("node").withColumnRenamed("of", "node")
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     return members.join(blocks, "component")
 
 
+@releasing
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Component of near-duplicates for each document.
@@ -169,12 +185,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = settled(_families(nodes))
     own = members.select("node", "component", "blocks", "id").join(texts, "id").drop("id")
     sets = own.mapInArrow(partial(_sets, size=shingle_words),
-                          "node binary, component binary, blocks bigint, shingles binary")
+                          "node binary, component bigint, blocks bigint, shingles binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     tasks = (sets.withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .select("node", "shingles", F.concat_ws(
-                 "/", F.hex("component"), F.least("block", "other"), F.greatest("block", "other")).alias("task")))
+                 "/", "component", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
     confirmed = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(
         partial(_compare, percent=percent), "u binary, v binary")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.near_dedup import near_duplicates
-from civicspark.llm.tables import settled, sized
+from civicspark.llm.tables import releasing, settled, sized
 from civicspark.llm.text import FOLDED_CASE, SPACE, as_bytes, hash_spans, mix, shingles, spans
 from civicspark.session import ship_package
 
@@ -155,6 +155,7 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .withColumn(text_col, cleaned(F.col(text_col), F.col("__lost"))).select(*[f"`{c}`" for c in docs.columns]))
 
 
+@releasing
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                   max_documents: int = MAX_DOCUMENTS_PER_LINE,
                   min_remaining: int = MIN_REMAINING_PERCENT) -> DataFrame:
