@@ -6,32 +6,42 @@ each stage's result as Parquet and reads it back for the next one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.llm import byte_pair, decontamination, jobs, near_dedup, quality_rules, toxicity
+from civicspark.llm.tables import settled, sized
 from civicspark.session import run_folder
 
 #: Tells rows apart within a stage, as ids can be null or repeated.
 KEY = "__row_key"
+SCORE = "__toxicity_score"
 
 
 def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number of its own for each row, written out so that it stays the same."""
-    path = f"{run_folder(spark, 'corpus_keys')}/documents"
-    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    """The documents with a key of its own for each row.
+
+    A row read from files is known by its place there.  Other rows are numbered and
+    written out, so that their numbers stay the same.
+    """
+    try:
+        return docs.withColumn(KEY, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        path = f"{run_folder(spark, 'corpus_keys')}/documents"
+        docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+        return spark.read.parquet(path)
 
 
 def _passing(keyed: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows with these keys, without their key."""
-    return keyed.join(keys, KEY, "left_semi").drop(KEY)
+    return keyed.join(sized(settled(keys)), KEY, "left_semi").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model scores below its threshold."""
-    scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, data_dir), score_col="toxicity_score")
-    return scored.where(F.col("toxicity_score") < toxicity.THRESHOLD).select(*docs.columns)
+    scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, data_dir), score_col=SCORE)
+    return scored.where(F.col(SCORE) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids, with their number."""
-    encoded = byte_pair.encode_documents(docs, jobs.tokenizer_path())
+    encoded = byte_pair.encode_documents(docs, jobs.tokenizer_path(), special=False)
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint")).drop("text")
 
 
