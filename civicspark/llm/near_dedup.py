@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.components import connected_components
-from civicspark.llm.tables import releasing, settled
+from civicspark.llm.tables import settled
 from civicspark.llm.text import mix, shingle_set
 from civicspark.session import ship_package
 
@@ -37,6 +37,8 @@ HASHES_PER_HALF = 3
 MISSED = 1e-5
 #: Documents and shingles that one block of a family may hold.
 BLOCK_ROWS, BLOCK_SHINGLES = 512, 2_000_000
+#: Shingles hashed together, so that their products stay in the processor's cache.
+SHINGLES_AT_ONCE = 1024
 _SKETCH_BITS = 2048
 
 
@@ -45,13 +47,18 @@ def half_keys_needed(similarity: float) -> int:
     return math.ceil(math.log(MISSED / 2) / math.log(1 - min(similarity, 0.999) ** HASHES_PER_HALF))
 
 
+@cache
+def _factors(count: int) -> np.ndarray:
+    """One odd multiplier for each minimum hash, as a column."""
+    return np.random.default_rng(7).integers(1, 2**63, (2 * count * HASHES_PER_HALF, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def half_keys(shingles: np.ndarray, count: int) -> np.ndarray:
     """``2 * count`` half keys: the left collection, then the right one."""
-    rng = np.random.default_rng(7)
-    factors = rng.integers(1, 2**63, 2 * count * HASHES_PER_HALF, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    least = np.array([(shingles * f).min() for f in factors]).reshape(2 * count, HASHES_PER_HALF)
+    factors = _factors(count)
+    least = np.min([(shingles[i:i + SHINGLES_AT_ONCE] * factors).min(axis=1) for i in range(0, len(shingles), SHINGLES_AT_ONCE)], axis=0)
     keys = np.arange(2 * count, dtype=np.uint64)
-    for column in least.T:
+    for column in least.reshape(2 * count, HASHES_PER_HALF).T:
         keys = mix(keys + column)
     return keys.view(np.int64)
 
@@ -157,7 +164,6 @@ def _families(nodes: DataFrame) -> DataFrame:
     return members.join(blocks, "component")
 
 
-@releasing
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Component of near-duplicates for each document.

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-from contextvars import ContextVar
-from functools import wraps
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +9,13 @@ from civicspark.session import checkpoint_root
 
 #: Rows of a few numbers that may be broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
-#: Folder for the tables of the operator at work; none outside of ``releasing``.
-_folder: ContextVar[str | None] = ContextVar("folder", default=None)
 
 
 def settled(df: DataFrame) -> DataFrame:
     """Write a result to the shared checkpoint folder and continue from there.
 
     Lineage ends here, so a lost executor costs a read, not a recomputation.
-    Within a ``releasing`` operator the table is Parquet and goes when the operator ends.
     """
-    if folder := _folder.get():
-        path = f"{folder}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
     context = df.sparkSession.sparkContext
     folder = checkpoint_root(df.sparkSession)
     if not context.getCheckpointDir():
@@ -35,31 +23,6 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def releasing(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Settle an operator's result, then delete the tables that it settled on the way.
-
-    Its shuffle files go as well, as soon as the driver's garbage collector finds that
-    no plan uses them.
-    """
-    @wraps(operator)
-    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
-        spark, outer = df.sparkSession, _folder.get()
-        own = f"{checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"
-        _folder.set(own)
-        try:
-            result = operator(df, *args, **kwargs)
-            _folder.set(outer)
-            return settled(result)
-        finally:
-            _folder.set(outer)
-            jvm = spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(own)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-            jvm.System.gc()
-
-    return run
-
-
 def sized(narrow: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a settled table of narrow rows for broadcast if its count allows it.
 
