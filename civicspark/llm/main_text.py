@@ -1,16 +1,18 @@
 """Main text of HTML pages by the maximum-scoring subsequence.
 
-A page is read as a sequence of words and tags.  Words score positive where main
-text is likely and negative in menus, adverts and the like; tags score negative.
-The weights are log-odds learned from pages that mark their article.  One linear
-scan finds the contiguous region with the highest sum, and the region's blocks
-are the text.
+A page is read as a sequence of blocks, each with its words and tags.  Words score
+positive where main text is likely and negative in menus, adverts and the like; tags
+score negative.  The weights are log-odds learned from pages that mark their article.
+On pages without such marks the form of a block (its element, length and share of
+linked words) decides what its words score.  One linear scan finds the contiguous
+region with the highest sum, and the region's blocks are the text, linked words included.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,14 +26,23 @@ from civicspark.session import ship_package
 
 #: Pages with a marked article to learn weights from.
 TRAIN_PAGES = 5_000
-MAIN, OUTSIDE, PLAIN, ASIDE, LINK = "main", "outside", "plain", "aside", "link"
+MAIN, OUTSIDE, ASIDE = "main", "outside", "aside"
 #: Followed by the word in an element's name that hints at something other than the article.
 HINT = "hint "
+#: Followed by the element, share of links and length of a block that nothing else places.
+FORM = "form "
 #: Bounds of the learned weights, which also hold before anything is learned:
 #: words of a place (per word) and tags.
-WORD_BOUNDS = {MAIN: (1.0, 4.0), PLAIN: (1.0, 1.0), LINK: (-0.5, 0.5), OUTSIDE: (-4.0, -1.0), ASIDE: (-0.1, -0.01)}
+WORD_BOUNDS = {MAIN: (1.0, 4.0), OUTSIDE: (-4.0, -1.0), ASIDE: (-0.1, -0.01)}
 #: A hint counts for or against main text, as learned; before that a little against.
 HINT_BOUNDS, HINT_WEIGHT = (-0.1, 1.0), -0.055
+#: What a word of such a block scores lies between these.  Before anything is learned it is main
+#: text, unless links make up most of the block and it is no headline.
+FORM_BOUNDS, FORM_WEIGHT, LINKED_WEIGHT = (-1.0, 1.0), 1.0, -0.5
+#: Words of a form to learn from before its learned weight outweighs the one above.
+FORM_WORDS = 50
+#: Words from which a block is of medium length, and long.
+LENGTHS = (10, 40)
 #: An element that holds this percentage of the words around it is layout, whatever its name hints at.
 LAYOUT_PERCENT = 80
 #: Marked articles with a smaller percentage of the words outside asides are not the main text alone.
@@ -55,6 +66,7 @@ _MAIN = {"article", "main"}
 _HOLDERS = _ASIDE | _MAIN | {"header", "div", "section", "ul", "ol", "dl", "table", "figure", "details", "body"}
 _BLOCKS = _HOLDERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote",
                       "figcaption", "address", "hr", "fieldset", "summary", "caption", "html"}
+_HEADLINES = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Words in an element's class, id or role that mark it as something other than the article.
 _HINTS = re.compile(
@@ -64,17 +76,19 @@ _HINTS = re.compile(
     r"|overlay|toolbar|pagination|pager|hidden|search|copyright|legal|disclaimer|tags)(?=$|[\s_\-\d])", re.I)
 
 
-class Token(NamedTuple):
-    #: ``word:<place>`` or ``tag:<name>``.
+class Block(NamedTuple):
+    #: ``word:<place>``, ``word:hint <word>`` or ``word:form <form>``: what each of its words scores by.
     kind: str
-    #: Text for words, else empty.
+    words: int
+    #: ``tag:<name>`` for each tag.
+    tags: list[str]
     text: str
-    #: Whether a new block begins here.
-    breaks: bool
     #: Whether it lies in the page's marked article, outside all asides.
     inside: bool
     #: The hint of the nearest element around it that has one, as a kind of word.
-    hint: str | None = None
+    hint: str | None
+    #: Its form, as a kind of word, if neither an aside nor a hint places it.
+    form: str | None
 
 
 class _Element:
@@ -82,6 +96,7 @@ class _Element:
 
     def __init__(self, name: str, place: str | None, around: _Element | None):
         self.name, self.place, self.around, self.words, self.marked = name, place, around, 0, 0
+        self.in_main = place == MAIN or around is not None and around.in_main
         #: The nearest element around that marks the article, or the page.
         self.frame = around if around is None or around.around is None or around.place == MAIN else around.frame
         #: Where its words lie, the nearest element around with a hint, and that hint as a kind of word.
@@ -121,9 +136,10 @@ def _hint(rest: str) -> str | None:
 
 
 def _parsed(page: str) -> tuple[list[tuple[str | None, str, _Element, bool]], list[_Element]]:
-    """Tags (name) and texts (no name) with the element they lie in and whether in a link; and all elements."""
+    """Tags (name, "/" if closing) and texts (no name) with the element they lie in and whether in a link; and all elements."""
     top = _Element("", None, None)
     parts, elements, stack, link, at = [], [top], [top], False, 0
+    opened = Counter()
     while match := _TOKEN.match(page, at):
         at, name = match.end(), match["name"]
         if name is None:
@@ -142,24 +158,31 @@ def _parsed(page: str) -> tuple[list[tuple[str | None, str, _Element, bool]], li
         elif name in _HOLDERS and not closing:
             if not match["rest"].endswith("/>"):
                 place = ASIDE if name in _ASIDE else MAIN if name in _MAIN else None
-                if name == "header" and not any(x.place == MAIN for x in stack):
+                if name == "header" and not before.in_main:
                     place = ASIDE
                 if place is None and name != "body":
                     place = _hint(match["rest"])
                 stack.append(_Element(name, place, before))
                 elements.append(stack[-1])
-        elif name in _HOLDERS:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].name == name:
-                    del stack[i:]
-                    break
+                opened[name] += 1
+        elif opened[name]:
+            # Closes all that was left open within it; a stray closing tag closes nothing.
+            while stack[-1].name != name:
+                opened[stack.pop().name] -= 1
+            opened[stack.pop().name] -= 1
         # A tag belongs to the element that it opens or closes.
-        parts.append((name, "", before if closing else stack[-1], link))
+        parts.append((name, "/" * closing, before if closing else stack[-1], link))
     return parts, elements
 
 
-def tokens(page: str) -> Iterator[Token]:
-    """Texts and tags in page order; tolerates unclosed, stray and cut-off tags.
+def _form(tag: str, words: int, linked: int) -> str:
+    links = ("unlinked", "mixed", "linked")[min(2, 3 * linked // max(1, words))]
+    length = ("short", "medium", "long")[sum(words >= limit for limit in LENGTHS)]
+    return f"word:{FORM}{tag} {links} {length}"
+
+
+def blocks(page: str) -> Iterator[Block]:
+    """Blocks in page order; tolerates unclosed, stray and cut-off tags.
 
     If the marked articles hold few of the page's words, as teasers do, the text
     around them counts as on a page without marks.
@@ -176,54 +199,84 @@ def tokens(page: str) -> Iterator[Token]:
             marked += words * (element.inner == MAIN)
             plain += words * (element.inner is None)
     trusted = marked > 0 and 100 * marked >= MARKED_PERCENT * (marked + plain)
-    for name, text, element, link in parts:
-        inner, inside = element.inner, element.inner == MAIN
-        if name is None:
-            place = inner or (OUTSIDE if trusted else PLAIN)
-            # A hinted part of a page with a marked article, or within the article, stands aside.
-            if place.startswith(HINT) and trusted:
-                place = ASIDE
-            yield Token(f"word:{LINK if link and place == PLAIN else place}", text, False, inside, element.hint)
-            continue
-        aside = inner is not None and inner != MAIN
-        yield Token(ASIDE_TAG if aside else f"tag:{name}", "", name in _BLOCKS, inside)
-        if name == "br":
-            yield Token("tag:br", " ", False, False)
+
+    def block(first: int, last: int) -> Block:
+        # Only the first tag of a block can open or close an element that holds others.
+        opener, closing, *_ = parts[first]
+        element = parts[last - 1][2]
+        tags, texts, words, linked = [], [], 0, 0
+        for name, text, around, link in parts[first:last]:
+            if name:
+                tags.append(f"tag:{name}" if around.inner in (None, MAIN) else ASIDE_TAG)
+                texts.append(" " if name == "br" else "")
+            else:
+                texts.append(html.unescape(text))
+                words += len(text.split())
+                linked += len(text.split()) * link
+        tag = opener if opener in _BLOCKS - _HOLDERS and not closing else "div"
+        inner, form = element.inner, _form(tag, words, linked)
+        place = f"word:{inner or OUTSIDE}" if inner or trusted else form
+        # A hinted part of a page with a marked article, or within the article, stands aside.
+        if inner and inner.startswith(HINT) and trusted:
+            place = f"word:{ASIDE}"
+        return Block(place, words, tags, "".join(texts), inner == MAIN, element.hint,
+                     form if inner in (None, MAIN) and not element.hint else None)
+
+    first = 0
+    for i, (name, *_) in enumerate(parts):
+        if name in _BLOCKS and i > first:
+            yield block(first, i)
+            first = i
+    if parts:
+        yield block(first, len(parts))
+
+
+def _default(kind: str) -> float:
+    """The weight of a kind that nothing was learned about."""
+    if kind.startswith("tag:"):
+        return -0.1
+    if kind[5:].startswith(HINT):
+        return HINT_WEIGHT
+    if kind[5:].startswith(FORM):
+        tag, links, _ = kind[5 + len(FORM):].split()
+        return LINKED_WEIGHT if links == "linked" and tag not in _HEADLINES else FORM_WEIGHT
+    return sum(WORD_BOUNDS[kind[5:]]) / 2
 
 
 def _bounds(kind: str) -> tuple[float, float]:
     if kind.startswith("tag:"):
         return TAG_BOUNDS
-    return HINT_BOUNDS if kind[5:].startswith(HINT) else WORD_BOUNDS[kind[5:]]
+    return HINT_BOUNDS if kind[5:].startswith(HINT) else FORM_BOUNDS if kind[5:].startswith(FORM) else WORD_BOUNDS[kind[5:]]
 
 
 def _weight(kind: str, weights: dict[str, float]) -> float:
-    if kind.startswith("tag:"):
-        return -0.05 if kind == ASIDE_TAG else weights.get(kind, -0.1)
-    if kind[5:].startswith(HINT):
-        return weights.get(kind, HINT_WEIGHT)
-    low, high = _bounds(kind)
-    return weights.get(kind, (low + high) / 2)
+    return -0.05 if kind == ASIDE_TAG else weights[kind] if kind in weights else _default(kind)
 
 
-def extract(page: str | None, weights: dict[str, float]) -> str:
-    """The region with the highest sum of weights, as blocks joined by line feeds."""
-    read = list(tokens(page or ""))
-    best, best_range, total, start = 0.0, (0, 0), 0.0, 0
-    for i, token in enumerate(read):
-        words = 1 if token.kind.startswith("tag:") else len(token.text.split())
-        total += _weight(token.kind, weights) * words
+def score(block: Block, weights: dict[str, float]) -> float:
+    """What a block adds to the sum of a region."""
+    return _weight(block.kind, weights) * block.words + sum(_weight(tag, weights) for tag in block.tags)
+
+
+def best_region(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous range with the highest sum; an empty one if no sum is above 0."""
+    best, found, total, start = 0.0, (0, 0), 0.0, 0
+    for i, value in enumerate(scores):
+        total += value
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
-            best, best_range = total, (start, i + 1)
-    blocks = [[]]
-    for token in read[slice(*best_range)]:
-        if token.breaks:
-            blocks.append([])
-        elif token.text and (token.kind == "tag:br" or _weight(token.kind, weights) > 0 or token.kind == f"word:{LINK}"):
-            blocks[-1].append(html.unescape(token.text))
-    texts = (" ".join("".join(parts).split()) for parts in blocks)
+            best, found = total, (start, i + 1)
+    return found
+
+
+def extract(page: str | None, weights: dict[str, float]) -> str:
+    """The region with the highest sum of weights, as blocks joined by line feeds."""
+    read = list(blocks(page or ""))
+    region = read[slice(*best_region([score(block, weights) for block in read]))]
+    # What stands aside within the region is left out; any other block is kept whole.
+    kept = (block.text for block in region if block.kind[5:].startswith(FORM) or _weight(block.kind, weights) > 0)
+    texts = (" ".join(text.split()) for text in kept)
     return "\n".join(text for text in texts if text)
 
 
@@ -231,10 +284,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, list[int]] = {}
     for batch in batches:
         for page in batch.column(0).to_pylist():
-            for token in tokens(page):
-                words = 1 if token.kind.startswith("tag:") else len(token.text.split())
-                for kind in {token.kind, token.hint or token.kind}:
-                    counts.setdefault(kind, [0, 0])[token.inside] += words
+            for block in blocks(page):
+                for kind in {block.kind, block.hint or block.kind, block.form or block.kind}:
+                    counts.setdefault(kind, [0, 0])[block.inside] += block.words
+                for tag in block.tags:
+                    counts.setdefault(tag, [0, 0])[block.inside] += 1
     yield pa.record_batch([pa.array(list(counts), pa.string()), *(pa.array([c[i] for c in counts.values()], pa.int64()) for i in (0, 1))],
                           ["kind", "outside", "inside"])
 
@@ -252,11 +306,16 @@ def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
     counts = (sample.select(html_col).mapInArrow(_counted, "kind string, outside bigint, inside bigint")
               .groupBy("kind").agg(F.sum("outside").alias("outside"), F.sum("inside").alias("inside"))
               .orderBy((F.col("inside") + F.col("outside")).desc(), "kind").limit(1000).toPandas())
-    once = counts[~counts["kind"].str.startswith(f"word:{HINT}")]
+    once = counts[~counts["kind"].str.match(f"word:(?:{HINT}|{FORM})")]
     ratio = (once["inside"].sum() + 1) / (once["outside"].sum() + 1)
-    odds = np.log((counts["inside"] + 0.5) / (counts["outside"] + 0.5) / ratio)
-    return {kind: float(np.clip(w, *_bounds(kind)))
-            for kind, w in zip(counts["kind"], odds, strict=True)}
+    weights = {}
+    for kind, outside, inside in counts.itertuples(index=False):
+        if kind[5:].startswith(FORM):
+            odds = np.log((inside + FORM_WORDS * np.exp(_default(kind))) / (outside + FORM_WORDS))
+        else:
+            odds = np.log((inside + 0.5) / (outside + 0.5) / ratio)
+        weights[kind] = float(np.clip(odds, *_bounds(kind)))
+    return weights
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -260,6 +260,41 @@ def test_marks_that_do_not_hold_the_text_leave_it_whole(extra):
     assert text.strip() in main_text.extract(f"<body>{extra}<div><p>{text}</p></div></body>", {})
 
 
+LINKED_PAGE = """<body><nav><ul><li><a>Home</a></ul></nav><div><h1><a>A linked headline</a></h1>
+<p><a>Berlin</a> is a city on the river Spree.</p><p>This was told by <a>Some Writer</a></p></div>
+<div><ul><li><a>More of this</a><li><a>And of that</a></ul></div></body>"""
+
+
+@pytest.mark.parametrize("marks", [("<div>", "</div>"), ("<article>", "</article>")])
+def test_linked_words_at_the_borders_of_the_text_stay(marks):
+    page = LINKED_PAGE.replace("<div><h1>", f"{marks[0]}<h1>").replace("</p></div>", f"</p>{marks[1]}")
+    assert main_text.extract(page, {}) == "A linked headline\nBerlin is a city on the river Spree.\nThis was told by Some Writer"
+
+
+def test_learned_forms_decide_on_pages_without_marks(spark):
+    story, teaser = "<p>%s</p>" % ("story " * 50), "<pre>%s</pre>" % ("teaser " * 20)
+    pages = rows(spark, [(i, f"<article>{story}</article>{teaser}") for i in range(9)], "page_id long, html string")
+    page = f"<div>{story}</div><div>{teaser}</div>"
+    assert main_text.extract(page, {}).endswith("teaser")
+    assert main_text.extract(page, main_text.learn_weights(pages)) == ("story " * 50).strip()
+
+
+def test_the_region_has_the_highest_sum_of_all():
+    scan = [[], [-1.0], [0.0, 2.0, -1.0, 2.0, -9.0, 3.5]]
+    scan += [[main_text.score(b, {}) for b in main_text.blocks(page)] for page in (PAGE % ("<div>", "</div>"), LINKED_PAGE)]
+    scan += [[random.Random(seed * 99 + i).randint(-10, 9) / 2 for i in range(40)] for seed in range(20)]
+    for scores in scan:
+        start, end = main_text.best_region(scores)
+        every = [sum(scores[i:j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        assert sum(scores[start:end]) == pytest.approx(max([0.0, *every]))
+
+
+def test_unclosed_elements_and_stray_closing_tags_are_read_once():
+    parts, elements = main_text._parsed("<div>" * 30_000 + "</section>" * 30_000 + "<p>text")
+    assert len(parts) == 60_002 and len(elements) == 30_001
+    assert main_text.extract("<div>" * 30_000 + "</section>" * 30_000 + "<p>text", {}) == "text"
+
+
 @pytest.mark.parametrize("name", ["svg", "math"])
 def test_text_after_a_self_closed_drawing_stays(name):
     assert main_text.extract(f"<article><p>Before <{name}/>after</p><{name}><g>no</g></{name}><p>Last</p></article>", {}) == "Before after\nLast"
