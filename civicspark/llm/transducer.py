@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from civicspark.session import ship_package
 
 #: The split pattern published with the rank files: each match is encoded on its own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States, token pairs and pieces that a worker remembers before it starts anew.
-REMEMBERED = 150_000
+#: Token pairs and pieces, and states, that a worker remembers before it starts anew.
+REMEMBERED, STATES = 150_000, 300_000
 #: Longer pieces are encoded but not remembered.
 LONGEST_REMEMBERED = 64
 #: Token ids that are decoded at a time.
@@ -69,8 +69,9 @@ class ByteTransducer:
     """Encodes pieces of text to the token ids of a rank table, and decodes them.
 
     States are numbered as texts need them.  A state stands for the last emitted
-    token (-1 at the start of a piece) and hypotheses: the trie node of the bytes
-    read since a token, and the tokens up to there that are not yet emitted.
+    token (-1 at the start of a piece, or if it no longer matters) and hypotheses:
+    the trie node of the bytes read since a token, and the tokens up to there that
+    are not yet emitted.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -164,10 +165,14 @@ class ByteTransducer:
         certain = ()
         if len(grown) == 1:
             certain, grown = ended[1], [(0, ())]
-        elif grown[0][1]:
-            certain = commonprefix([tokens for _, tokens in grown])
-            grown = [(node, tokens[len(certain):]) for node, tokens in grown] if certain else grown
-        before = certain[-1] if certain else before
+        else:
+            # What all hypotheses agree on is certain.
+            while grown[0][1] and all(tokens and tokens[0] == grown[0][1][0] for _, tokens in grown):
+                certain += grown[0][1][:1]
+                grown = [(node, tokens[1:]) for node, tokens in grown]
+        # The first hypothesis is the one that can reach back to the emitted token; if
+        # it holds tokens of its own, all do, and states need not differ by that token.
+        before = -1 if grown[0][1] else certain[-1] if certain else before
         key = before, tuple(grown)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
@@ -177,9 +182,9 @@ class ByteTransducer:
 
     def encode_piece(self, data: bytes) -> list[int]:
         """Ids of one piece; a piece that is a token is that token."""
-        if data in self.ranks:
-            return [self.ranks[data]]
-        if len(self.states) > REMEMBERED:
+        if (whole := self.ranks.get(data)) is not None:
+            return [whole]
+        if len(self.states) > STATES:
             self._forget()
         out, state, known = [], 0, self.arcs.get
         for byte in data:
@@ -236,7 +241,12 @@ def _converted(docs: DataFrame, ranks: dict[bytes, int], source: str, target: st
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 *kept, values = batch.slice(start, ROWS_AT_ONCE).columns
-                made = pa.array([convert(machine, x.as_py()) for x in values], into)
+                # The tables hold no cycles, and searching them for some takes a tenth of the time.
+                gc.disable()
+                try:
+                    made = pa.array([convert(machine, x.as_py()) for x in values], into)
+                finally:
+                    gc.enable()
                 yield pa.record_batch([*kept, made], [*others, target])
 
     return rows.mapInArrow(mapped, rows.drop("__from").schema.add(target, kind))

@@ -38,6 +38,7 @@ def test_ids_equal_the_library(both):
 def test_tables_that_start_anew_change_nothing(both, monkeypatch):
     machine, library = transducer.ByteTransducer(both[0].ranks), both[1]
     monkeypatch.setattr(transducer, "REMEMBERED", 5)
+    monkeypatch.setattr(transducer, "STATES", 5)
     text = "several unusualwordings, unusualwordings again; " * 3
     assert ids(machine, text) == library.encode_ordinary(text)
 
