@@ -28,14 +28,17 @@ def _header(min_bytes: int) -> Column:
     revisit = (F.col("n_bytes") >= min_bytes) & (F.col("id") != F.col("keeper"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_END))
     own = F.regexp_replace("url", r"[\x00-\x20]", "%20")
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    # A revisit carries no block of its own: its payload is that of the record it refers to.
+    length = F.when(revisit, F.lit("0")).otherwise(F.col("n_bytes").cast("string"))
     return F.concat(
         F.lit(f"WARC/1.1{_END}"), F.when(revisit, line("WARC-Type", F.lit("revisit"))).otherwise(line("WARC-Type", F.lit("response"))),
         F.coalesce(line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("id").cast("string"), F.lit(">"))), F.lit("")),
-        F.coalesce(line("WARC-Target-URI", own), F.lit("")),
+        line("WARC-Date", written), F.coalesce(line("WARC-Target-URI", own), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("keeper").cast("string"), F.lit(">"))),
                                  line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(F.lit("")),
-        line("Content-Type", F.lit("text/html; charset=utf-8")), line("Content-Length", F.col("n_bytes").cast("string")), F.lit(_END))
+        line("Content-Type", F.lit("text/html; charset=utf-8")), line("Content-Length", length), F.lit(_END))
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -44,7 +47,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
     Null pages have an empty payload.  Of equal payloads of ``min_revisit_bytes``
     or more, the record with the largest id is the response and the others revisit
-    it; records without an id are responses.  A null URL has no header line.
+    it; records without an id are responses.  A null URL has no header line.  Records
+    are dated by the time of writing, in UTC.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     records = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))

@@ -25,7 +25,11 @@ STRETCH = 4096
 
 def _scanned(batches: Iterator[pa.RecordBatch], separator: int, dtype: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = [np.frombuffer(x.as_py() or b"", dtype) for x in batch.column("tokens")]
+        blocks = [x.as_py() or b"" for x in batch.column("tokens")]
+        for file, block, data in zip(batch.column("file"), batch.column("block"), blocks, strict=True):
+            if len(data) % np.dtype(dtype).itemsize:
+                raise ValueError(f"block {block} of token file {file} ends inside an id")
+        ids = [np.frombuffer(data, dtype) for data in blocks]
         yield pa.record_batch([batch.column("file"), batch.column("block"), pa.array([len(x) for x in ids], pa.int64()),
                                pa.array([np.flatnonzero(x == separator) for x in ids], pa.list_(pa.int64()))],
                               ["file", "block", "n_ids", "ends"])

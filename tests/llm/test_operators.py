@@ -322,6 +322,10 @@ def test_archive_gives_back_every_record(spark, workdir):
     assert {i for i, r in found.items() if r.record_type == "revisit"} == {1, 2, 3}
     assert sorted(bytes(r.payload) for r in read.collect()) == sorted((t or "").encode() for t in html.values())
     assert spark.read.parquet(f"{workdir}/archive/payloads").count() == 3
+    for header, payload in read.collect():
+        assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", header)
+        length = 0 if "WARC-Type: revisit" in header else len(payload)
+        assert header.endswith(f"\r\nContent-Length: {length}\r\n\r\n")
 
 
 @pytest.mark.parametrize("limit", [1 << 30, 3000, 500, 90])
@@ -357,3 +361,9 @@ def test_document_lengths_across_blocks(spark, monkeypatch):
     rng.shuffle(blocks)
     found = separator_scan.document_lengths(rows(spark, blocks, "file string, block long, tokens binary"), 0, id_bytes=2)
     assert {(r.file, r.document, r.start, r.n_tokens) for r in found.collect()} == expected
+
+
+def test_a_block_that_ends_inside_an_id_is_named(spark):
+    cut = rows(spark, [("a", 7, b"abc")], "file string, block long, tokens binary")
+    with pytest.raises(Exception, match="block 7 of token file a ends inside an id"):
+        separator_scan.document_lengths(cut, 0, id_bytes=2).collect()
