@@ -7,8 +7,10 @@ candidates; every link is confirmed on the full shingle sets.
 
 1. Equal shingle sets collapse into one node, whatever their number.
 2. Half keys that no other node holds are left out before halves are combined.
-   Nodes that share a key are tied to the smallest node of that key, never to
-   each other, and the ties' components are families that hold all candidates.
+   Nodes that agree in the smallest half key of either side, or in the largest, go
+   by one of them from then on, so that many near copies have few keys.  Nodes that share a key
+   are tied to the smallest node of that key, never to each other, and the ties'
+   components are families that hold all candidates.
 3. Families are compared in blocks of bounded size.  Within a block, a parity
    sketch rules pairs out without error, pairs already joined are skipped, and
    what is left is counted exactly.
@@ -20,7 +22,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.components import connected_components
-from civicspark.llm.tables import settled
+from civicspark.llm.tables import settled, sized
 from civicspark.llm.text import mix, shingle_set
 from civicspark.session import ship_package
 
@@ -143,7 +145,29 @@ def _shared_halves(codes: DataFrame) -> DataFrame:
         codes.select("code", F.explode("right").alias("half"), F.lit(False).alias("is_left")))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     side = lambda is_left: F.collect_list(F.when(F.col("is_left") == is_left, F.col("half")))
-    return halves.join(shared, "half").groupBy("code").agg(side(True).alias("left"), side(False).alias("right"))
+    found = halves.join(shared, "half").groupBy("code").agg(side(True).alias("left"), side(False).alias("right"))
+    return found.where((F.size("left") > 0) & (F.size("right") > 0))
+
+
+def _keys(halves: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Table keys (u, key) of the codes that stand for others, and the pairs (u, v) of codes and what stands for them."""
+    named, ties = halves.withColumn("as", F.col("code")), []
+    for pick in (F.array_min, F.array_max):
+        named = named.withColumn("picked", F.xxhash64(pick("left"), pick("right")))
+        alike = named.groupBy("picked").agg(F.min("as").alias("first"), F.max("as").alias("last")).where("first < last")
+        named = named.join(sized(settled(alike.drop("last"))), "picked", "left").withColumn("first", F.coalesce("first", "as"))
+        ties.append(named.select(F.col("as").alias("u"), F.col("first").alias("v")))
+        named = named.select("left", "right", F.col("first").alias("as"))
+    keys = settled(named.select("as", "right", F.explode("left").alias("a")).select("as", "a", F.explode("right").alias("b"))
+                   .select(F.col("as").alias("u"), F.xxhash64("a", "b").alias("key")).distinct())
+    return keys, ties
+
+
+def _ties(halves: DataFrame) -> DataFrame:
+    """Pairs (u, v) of codes that connect all codes with a common key, given their half keys."""
+    keys, ties = _keys(halves)
+    first = keys.groupBy("key").agg(F.min("u").alias("v"), F.count("*").alias("n")).where("n > 1")
+    return reduce(DataFrame.unionByName, ties, keys.join(first, "key").select("u", "v")).where("u <> v").distinct()
 
 
 def _families(nodes: DataFrame) -> DataFrame:
@@ -152,11 +176,7 @@ def _families(nodes: DataFrame) -> DataFrame:
     Nodes go by a 64-bit code here; should two have one code, their families merge.
     """
     coded = nodes.withColumn("code", F.xxhash64("node"))
-    keys = settled(_shared_halves(coded).select("code", "right", F.explode("left").alias("a"))
-                   .select("code", "a", F.explode("right").alias("b"))
-                   .select("code", F.xxhash64("a", "b").alias("key")))
-    first = keys.groupBy("key").agg(F.min("code").alias("v"), F.count("*").alias("n")).where("n > 1")
-    ties = keys.join(first, "key").select(F.col("code").alias("u"), "v").where("u <> v").distinct()
+    ties = _ties(settled(_shared_halves(coded)))
     members = connected_components(ties).join(coded.select(F.col("code").alias("node"), F.col("node").alias("of"), "id", "n_shingles"), "node")
     members = members.drop("node").withColumnRenamed("of", "node")
     blocks = members.groupBy("component").agg(
@@ -189,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.first("left").alias("left"), F.first("right").alias("right")))
 
     members = settled(_families(nodes))
-    own = members.select("node", "component", "blocks", "id").join(texts, "id").drop("id")
+    own = texts.join(sized(members.select("node", "component", "blocks", "id")), "id").drop("id")
     sets = own.mapInArrow(partial(_sets, size=shingle_words),
                           "node binary, component bigint, blocks bigint, shingles binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))

@@ -70,6 +70,17 @@ def test_families_larger_than_a_block(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(docs, shingle_words=3, percent=85).collect()} == {0}
 
 
+def test_many_near_copies_have_few_keys(spark):
+    """Copies with a word changed, made up for the test, go by a few of them before half keys are combined."""
+    base, count = [f"word{i}" for i in range(200)], near_dedup.half_keys_needed(0.8)
+    copies = [" ".join([*base[:i], "other", *base[i + 1:]]).encode() for i in range(200)]
+    keys = [near_dedup.half_keys(near_dedup.shingle_set(copy, 5), count).tolist() for copy in copies]
+    halves = rows(spark, [(i, k[:count], k[count:]) for i, k in enumerate(keys)], "code long, left array<long>, right array<long>")
+    found = connected_components(near_dedup._ties(halves))
+    assert found.count() == 200 and found.where("component <> 0").isEmpty()
+    assert near_dedup._keys(halves)[0].count() < 200 * count * count / 3
+
+
 def test_near_duplicates_of_odd_tables(spark):
     odd = rows(spark, [(None, "a b c d"), (1, "a b c d"), (1, "a b c d"), (2, None)], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.component_id, r.kept) for r in near_dedup.near_duplicates(odd).collect()) == [
