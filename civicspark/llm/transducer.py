@@ -220,9 +220,9 @@ class ByteTransducer:
 _built: dict[str, ByteTransducer] = {}
 
 
-def _converted(docs: DataFrame, ranks: dict[bytes, int], source: str, target: str, kind: str,
-               convert: Callable[[ByteTransducer, object], object]) -> DataFrame:
-    """Add or replace a column with the conversion of another; all rows and other columns stay.
+def _converted(docs: DataFrame, ranks: dict[bytes, int], source: str, targets: dict[str, str],
+               convert: Callable[[ByteTransducer, object], tuple]) -> DataFrame:
+    """Add or replace columns (``targets``: name and type) with conversions of another; all rows and other columns stay.
 
     The rank table (about a megabyte) is sent to each executor once, and a worker
     process keeps what it has compiled for later tasks.
@@ -230,26 +230,31 @@ def _converted(docs: DataFrame, ranks: dict[bytes, int], source: str, target: st
     spark = docs.sparkSession
     ship_package(spark)
     shared, key = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
-    others = [c for c in docs.columns if c.lower() != target.lower()]
+    others = [c for c in docs.columns if c.lower() not in {t.lower() for t in targets}]
     rows = docs.select(*[F.col(f"`{c}`") for c in others], F.col(f"`{source}`").alias("__from"))
+    into = [pa.binary() if kind == "binary" else pa.string() for kind in targets.values()]
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _built:
             _built.clear()
             _built[key] = ByteTransducer(shared.value)
-        machine, into = _built[key], pa.binary() if kind == "binary" else pa.string()
+        machine = _built[key]
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 *kept, values = batch.slice(start, ROWS_AT_ONCE).columns
                 # The tables hold no cycles, and searching them for some takes a tenth of the time.
                 gc.disable()
                 try:
-                    made = pa.array([convert(machine, x.as_py()) for x in values], into)
+                    made = zip(*[convert(machine, x.as_py()) for x in values], strict=True)
+                    made = [pa.array(column, kind) for column, kind in zip(made, into, strict=True)]
                 finally:
                     gc.enable()
-                yield pa.record_batch([*kept, made], [*others, target])
+                yield pa.record_batch([*kept, *made], [*others, *targets])
 
-    return rows.mapInArrow(mapped, rows.drop("__from").schema.add(target, kind))
+    schema = rows.drop("__from").schema
+    for target, kind in targets.items():
+        schema = schema.add(target, kind)
+    return rows.mapInArrow(mapped, schema)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -258,12 +263,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     Null and empty texts have no tokens.  Strings that name special tokens are
     ordinary text.  All rows and other columns stay; a column of the new name is replaced.
     """
-    return _converted(docs, ranks, text_col, ids_col, "binary", lambda machine, text: machine.encode(text or ""))
+    return _converted(docs, ranks, text_col, {ids_col: "binary"}, lambda machine, text: (machine.encode(text or ""),))
 
 
 def decode_texts(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """Add the text of each row's token ids; null ids give an empty text."""
-    return _converted(docs, ranks, ids_col, text_col, "string", lambda machine, ids: machine.decode(ids or b""))
+    return _converted(docs, ranks, ids_col, {text_col: "string"}, lambda machine, ids: (machine.decode(ids or b""),))
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -272,9 +277,15 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     One row per input row, null and repeated ids included: the id, ``n_tokens``,
     ``ids_sha256`` (of the ids as little-endian unsigned 32-bit integers) and
     ``decoded_sha256`` (of the decoded text in UTF-8).  Other columns are ignored.
+
+    Both ways are gone in one pass, so that each task keeps one worker and its tables.
     """
+    def both_ways(machine: ByteTransducer, text: str | None) -> tuple[bytes, str]:
+        ids = machine.encode(text or "")
+        return ids, machine.decode(ids)
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    decoded = decode_texts(encode_texts(texts, ranks).drop("text"), ranks)
+    decoded = _converted(texts, ranks, "text", {"token_ids": "binary", "decoded": "string"}, both_ways).drop("text")
     return decoded.select(F.col("id").alias(id_col), (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -73,3 +73,11 @@ def test_digests_of_odd_rows(spark, both):
         expected.append((i, len(encoded) // 4, hashlib.sha256(encoded).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()))
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
     assert transducer.round_trip(docs.limit(0), machine.ranks).count() == 0
+
+
+def test_round_trip_takes_one_worker_a_task(spark):
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256}
+    made = transducer.round_trip(spark.createDataFrame([(1, "abc"), (2, None)], "doc_id long, text string"), ranks)
+    assert made._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [(r.n_tokens, r.decoded_sha256) for r in made.orderBy("doc_id").collect()] == [
+        (2, hashlib.sha256(b"abc").hexdigest()), (0, hashlib.sha256(b"").hexdigest())]
